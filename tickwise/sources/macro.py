@@ -15,7 +15,7 @@ SERIES_DATE_FORMATS = {
 def _parse_date(series, text):
     expr = None
     for name, fmt in SERIES_DATE_FORMATS.items():
-        parsed = F.try_to_date(text, F.lit(fmt))
+        parsed = F.try_to_date(text, fmt)
         expr = F.when(series == name, parsed) if expr is None else expr.when(series == name, parsed)
     return expr
 
