@@ -257,7 +257,7 @@ macro_cells AS (
                        WHEN 'ADS' THEN try_strptime(date_text, '%Y:%m:%d') END::DATE AS date,
            CASE WHEN field = 'ADS_Index' THEN 'ads_close' ELSE lower(field) END AS field,
            value_text,
-           CASE WHEN isnan(try_cast(trim(value_text) AS DOUBLE)) THEN NULL
+           CASE WHEN lower(CAST(try_cast(trim(value_text) AS DOUBLE) AS VARCHAR)) LIKE '%nan%' THEN NULL
                 ELSE try_cast(trim(value_text) AS DOUBLE) END AS value
     FROM macro_obs
 ),

@@ -35,10 +35,10 @@ BARS_CTE = """
 {name} AS (
     SELECT ticker, bar_ts, open, high, low, close, volume FROM (
         SELECT split_part(split_part(file_name, '_', 1), '-', 1) AS ticker, bar_ts,
-               CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-               CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-               CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-               CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+               CASE WHEN lower(CAST(open AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE open END AS open,
+               CASE WHEN lower(CAST(high AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE high END AS high,
+               CASE WHEN lower(CAST(low AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE low END AS low,
+               CASE WHEN lower(CAST(close AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE close END AS close,
                volume, file_name, line_no
         FROM bar_rows WHERE folder = '{folder}' AND bar_ts IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY ticker, bar_ts ORDER BY file_name DESC, line_no DESC) = 1
