@@ -270,9 +270,8 @@ GROUP BY 1, 2"""
 
 _TRADES = """
 msgs AS (
-    SELECT msg_id, arg_min(upper(trim(symbol)), recv_ts) AS symbol, arg_min(trade_ts, recv_ts) AS trade_ts,
-           arg_min(price, recv_ts) AS price, arg_min(size, recv_ts) AS size
-    FROM trade_ticks GROUP BY msg_id
+    SELECT msg_id, upper(trim(symbol)) AS symbol, trade_ts, price, size FROM trade_ticks
+    QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY recv_ts) = 1
 ),
 trades AS (SELECT * FROM msgs WHERE price > 0 AND size > 0)"""
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -82,13 +83,16 @@ def _output_schema(payloads: DataFrame):
     return merge_batch(None, payloads.limit(0)).select(*OUTPUT_COLUMNS).schema
 
 
-def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_daily_prices(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
     """Merge all landed responses, one fetch day at a time, into the upserted daily prices table.
 
-    The table lives under the shared checkpoint root, in a folder derived
-    from the source path, so re-running resumes instead of starting over.
+    The table lives under the shared checkpoint root.  With ``resume`` its
+    folder is derived from the source path, so a re-run continues after the
+    last merged fetch; otherwise each run builds a new table.
     """
     source = table_path(data_dir, "eod_payloads")
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    if not resume:
+        tag = f"{tag}-{uuid.uuid4().hex[:12]}"
     table_dir = os.path.join(checkpoint_root(spark), "warehouse", "market.db", f"daily_prices_merged_{tag}")
     return upsert_batches(spark, read_table(spark, data_dir, "eod_payloads"), table_dir)
