@@ -367,3 +367,40 @@ n AS (SELECT ticker, raw, sqrt(list_sum(list_transform(raw, lambda x: x * x))) A
 SELECT ticker, CAST(len(raw) AS INTEGER) AS dims,
        CASE WHEN norm > 0 THEN list_transform(raw, lambda x: x / norm) ELSE raw END AS vec
 FROM n"""
+
+
+# Model explanations -------------------------------------------------------
+
+BAR_FEATURES = ("prev_ret", "range_pct", "log_volume", "minute_of_day")
+
+
+def bar_features(bars: DataFrame) -> DataFrame:
+    """Per 30-minute bar: return since the previous bar of the same day, high-low range over
+    close, log volume and minute of day; the label is the next bar's return.
+
+    Windows run per (ticker, day), so a heavily traded ticker is spread over
+    as many tasks as it has days.
+    """
+    from pyspark.sql import Window
+    from tickwise.functions.columns import safe_ratio, simple_return
+    w = Window.partitionBy("ticker", "day").orderBy("bar_ts")
+    b = bars.withColumn("day", F.to_date("bar_ts"))
+    return b.select(
+        "ticker", "bar_ts",
+        simple_return(F.col("close"), F.lag("close").over(w)).alias("prev_ret"),
+        safe_ratio(F.col("high") - F.col("low"), "close").alias("range_pct"),
+        F.log1p(F.col("volume").cast("double")).alias("log_volume"),
+        (F.hour("bar_ts") * 60 + F.minute("bar_ts")).cast("double").alias("minute_of_day"),
+        simple_return(F.lead("close").over(w), F.col("close")).alias("next_ret"))
+
+
+def explain_tree_model(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
+    """Shapley contributions of each bar feature to a regression tree's forecast of the next bar's return.
+
+    The tree is fitted with Spark ML on every bar; the explanation runs over
+    every bar with complete features.
+    """
+    from tickwise.operators.explain import explain, fit_tree, tree_leaves
+    feats = bar_features(_bars30(spark, data_dir)).cache()
+    model = fit_tree(feats, BAR_FEATURES, "next_ret", max_depth=max_depth)
+    return explain(feats, ["ticker", "bar_ts"], BAR_FEATURES, tree_leaves(model))
