@@ -108,3 +108,14 @@ def test_screen_flags(spark, small_dir):
     assert rows
     for r in rows:
         assert r["cointegrated"] == (r["pvalue"] is not None and r["pvalue"] < 0.05)
+
+
+def test_vectorised_sweep_equals_per_length():
+    rng = np.random.default_rng(9)
+    pb = 40 + np.cumsum(rng.normal(0, 1, 260))
+    pa = 1.5 * pb + rng.normal(0, 1.5, 260)
+    lengths = list(range(255))
+    many = P.split_profits(pa, pb, lengths, 5)
+    for L in (0, 1, 2, 3, 5, 6, 40, 60, 200, 254):
+        assert math.isclose(many[L], P._split_profit(pa, pb, 5, L), rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(many[L], _loop_profit(pa, pb, 5, L), rel_tol=1e-9, abs_tol=1e-9)
