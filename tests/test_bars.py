@@ -17,6 +17,8 @@ SQL_CASES = [
     ("anchor_aligned_closes", "ANCHOR_ALIGNED_CLOSES_SQL"),
     ("impute_missing_returns", "IMPUTE_MISSING_RETURNS_SQL"),
     ("ticker_return_vectors", "TICKER_RETURN_VECTORS_SQL"),
+    ("vwap_by_day", "VWAP_BY_DAY_SQL"),
+    ("bar_gap_report", "BAR_GAP_REPORT_SQL"),
 ]
 
 

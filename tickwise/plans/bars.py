@@ -404,3 +404,51 @@ def explain_tree_model(spark: SparkSession, data_dir: str, max_depth: int = 4) -
     feats = bar_features(_bars30(spark, data_dir)).cache()
     model = fit_tree(feats, BAR_FEATURES, "next_ret", max_depth=max_depth)
     return explain(feats, ["ticker", "bar_ts"], BAR_FEATURES, tree_leaves(model))
+
+
+# Trade and bar quality ------------------------------------------------------
+
+REGULAR_SLOTS = 13  # 30-minute bars starting 09:30 through 15:30
+
+
+def vwap_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price, volume and trade count per symbol and New York trading date.
+
+    One row per valid distinct trade message feeds a single grouped
+    aggregate, combined map-side before the shuffle.
+    """
+    trades = valid_trades(read_table(spark, data_dir, "trade_ticks"))
+    day = F.to_date(local_wall_time("trade_ts"))
+    return (trades.groupBy("symbol", day.alias("date"))
+            .agg((F.sum(F.col("price") * F.col("size")) / F.sum("size")).alias("vwap"),
+                 F.sum("size").cast("bigint").alias("volume"), F.count(F.lit(1)).alias("trades")))
+
+
+def bar_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and trading day with any 30-minute bar: regular-session slots present and missing."""
+    bars = _bars30(spark, data_dir)
+    regular = session_filter(bars, "09:30", "15:30")
+    present = (regular.groupBy("ticker", F.to_date("bar_ts").alias("date"))
+               .agg(F.count_distinct("bar_ts").alias("present")))
+    days = bars.select("ticker", F.to_date("bar_ts").alias("date")).distinct()
+    return (days.join(present, ["ticker", "date"], "left")
+            .select("ticker", "date", F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
+                    (F.lit(REGULAR_SLOTS) - F.coalesce("present", F.lit(0))).cast("bigint").alias("missing")))
+
+
+VWAP_BY_DAY_SQL = f"""
+WITH {_TRADES}
+SELECT symbol, CAST(timezone('America/New_York', trade_ts) AS DATE) AS date,
+       sum(price * size) / sum(size) AS vwap, CAST(sum(size) AS BIGINT) AS volume, count(*) AS trades
+FROM trades GROUP BY 1, 2"""
+
+BAR_GAP_REPORT_SQL = f"""
+WITH {bars_cte()},
+days AS (SELECT DISTINCT ticker, CAST(bar_ts AS DATE) AS date FROM bars),
+present AS (
+    SELECT ticker, CAST(bar_ts AS DATE) AS date, count(DISTINCT bar_ts) AS n FROM bars
+    WHERE hour(bar_ts) * 3600 + minute(bar_ts) * 60 + second(bar_ts) BETWEEN 34200 AND 55800
+    GROUP BY 1, 2
+)
+SELECT d.ticker, d.date, CAST(coalesce(p.n, 0) AS BIGINT) AS present, CAST(13 - coalesce(p.n, 0) AS BIGINT) AS missing
+FROM days d LEFT JOIN present p USING (ticker, date)"""
