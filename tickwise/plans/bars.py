@@ -38,7 +38,8 @@ def load_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     lines is written beside it.
     """
     ensure_database(spark)
-    bars = save_table(load_bars(read_table(spark, data_dir, "bar_rows")), "intraday_bars")
+    bars = save_table(load_bars(read_table(spark, data_dir, "bar_rows")), "intraday_bars",
+                      partition_by=["interval_min"], cluster_by=["ticker", "ts"])
     save_table(invalid_lines_by_file(bars), "intraday_bar_rejects")
     return bars
 

@@ -34,7 +34,7 @@ def load_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all responses into the daily prices table and set failed responses aside."""
     payloads = read_table(spark, data_dir, "eod_payloads")
     save_table(rejected_requests(payloads), "rejected_price_requests")
-    return save_table(daily_prices(payloads).select(*LOADED_COLUMNS), "daily_prices")
+    return save_table(daily_prices(payloads).select(*LOADED_COLUMNS), "daily_prices", cluster_by=["ticker", "date"])
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
