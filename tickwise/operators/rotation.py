@@ -48,9 +48,9 @@ def outperformance_counts(daily: DataFrame, funds=SECTOR_FUNDS, benchmark: str =
     beat = (fund_rets.join(F.broadcast(bench), "date", "left")
             .groupBy("ticker")
             .agg(F.count_if(F.col("ret") > F.col("bench_ret")).alias("days")))
-    spark = daily.sparkSession
-    fund_list = spark.createDataFrame([(f, i) for i, f in enumerate(funds)], "ticker string, position int")
-    return (fund_list.join(beat, "ticker", "left")
+    fund_list = daily.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("ticker"), F.lit(i).alias("position")) for i, f in enumerate(funds)])))
+    return (F.broadcast(fund_list).join(beat, "ticker", "left")
             .select("ticker", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"), "position"))
 
 
