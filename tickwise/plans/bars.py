@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.functions.clock import local_wall_time, near_close, trading_phase
-from tickwise.functions.columns import clean_symbol
+from tickwise.functions.columns import clean_symbol, ticker_from_file_name
 from tickwise.operators import sectors
 from tickwise.operators.intraday import asof_within, resample_trades, rollup_bars, session_filter
 from tickwise.plans.sql_common import bars_cte
 from tickwise.plans.tables import ensure_database, save_table
+from tickwise.session import checkpoint_root
 from tickwise.sources.accounts import net_liquidation
 from tickwise.sources.bars import invalid_lines_by_file, load_bars, resolved_bars
 from tickwise.sources.tables import LANDING_TABLES, read_table
@@ -164,9 +165,19 @@ def position_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sector clustering -------------------------------------------------------
 
 def _aligned(spark, data_dir) -> DataFrame:
-    bars = _bars30(spark, data_dir)
-    snaps = sectors.snapshot_closes(bars, "16:00")
-    tickers = bars.select("ticker").distinct()
+    """Anchor-aligned 16:00 closes.
+
+    Only 16:00 lines are resolved (the time filter runs below the
+    resolution aggregate), and the resulting snapshots, one per ticker and
+    day, are checkpointed because the anchor choice, the anchor's dates and
+    the final join all read them.  The ticker list comes straight from the
+    bar lines with a partial aggregate.
+    """
+    checkpoint_root(spark)
+    snaps = sectors.snapshot_closes(_bars30(spark, data_dir), "16:00").checkpoint()
+    lines = read_table(spark, data_dir, "bar_rows")
+    tickers = (lines.where((F.col("folder") == "bars_30min") & F.col("bar_ts").isNotNull())
+               .select(ticker_from_file_name("file_name").alias("ticker")).distinct())
     return sectors.anchor_aligned(snaps, tickers)
 
 
