@@ -59,7 +59,8 @@ def test_evar_laws_and_brute_force():
     r = rng.normal(0.001, 0.02, 300)
     evar = entropic_value_at_risk(r, 0.05)
     zs = np.exp(np.linspace(-12, 6, 20001))
-    brute = min(z * np.log(np.mean(np.exp(-r / z)) / 0.05) for z in zs)
+    with np.errstate(over="ignore"):
+        brute = min(z * np.log(np.mean(np.exp(-r / z)) / 0.05) for z in zs)
     assert abs(evar - brute) < 1e-6
     s = np.sort(r)
     k = int(np.ceil(0.05 * r.size))
