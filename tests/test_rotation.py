@@ -17,3 +17,50 @@ def test_leader_tie_goes_to_later_fund(spark):
     counts = spark.createDataFrame([("XQB", 5, 0), ("XQC", 5, 1), ("XQE", 3, 2)],
                                    "ticker string, days bigint, position int")
     assert rotation_leader(counts).collect()[0]["ticker"] == "XQC"
+
+
+def test_rotation_backtest_equals_loop(spark, small_dir):
+    import datetime as dt
+    import math
+    from tickwise.operators.rotation import BENCHMARK, SECTOR_FUNDS
+    from tickwise.sources.daily import daily_prices
+    from tickwise.sources.tables import read_table
+
+    got = rotation.sector_rotation_backtest(spark, small_dir).orderBy("date").collect()
+    rows = daily_prices(read_table(spark, small_dir, "eod_payloads")).select("ticker", "date", "adj_close").collect()
+    series = {}
+    for r in rows:
+        series.setdefault(r["ticker"], {})[r["date"]] = r["adj_close"]
+
+    def ret(ticker, day, start=None):
+        dates = sorted(d for d in series.get(ticker, {}) if start is None or d > start)
+        if day not in dates or dates.index(day) == 0:
+            return None
+        prev = series[ticker][dates[dates.index(day) - 1]]
+        cur = series[ticker][day]
+        return None if prev in (None, 0) or cur is None else cur / prev - 1
+
+    bench_dates = sorted(series[BENCHMARK])
+    checked = 0
+    for row in got[-15:]:
+        p = bench_dates[bench_dates.index(row["date"]) - 1]
+        start = dt.date(p.year - 1, p.month, min(p.day, 28)) if (p.month, p.day) == (2, 29) else p.replace(year=p.year - 1)
+        best = None
+        for pos, fund in enumerate(SECTOR_FUNDS):
+            days = 0
+            for d in series[BENCHMARK]:
+                if start < d <= p:
+                    f, b = ret(fund, d, start), ret(BENCHMARK, d, start)
+                    if f is not None and b is not None and f > b:
+                        days += 1
+            if best is None or (days, pos) > best[0]:
+                best = ((days, pos), fund)
+        assert row["leader"] == best[1]
+        want = ret(best[1], row["date"])
+        assert (row["leader_ret"] is None and want is None) or math.isclose(row["leader_ret"], want, rel_tol=1e-12)
+        checked += 1
+    assert checked == 15
+    g = 1.0
+    for row in got:
+        g *= 1 + (row["leader_ret"] or 0.0)
+    assert math.isclose(got[-1]["growth"], g, rel_tol=1e-9)

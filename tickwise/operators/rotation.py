@@ -58,3 +58,35 @@ def rotation_leader(counts: DataFrame) -> DataFrame:
     """The fund with the most days; a tie goes to the later fund in the list."""
     return counts.agg(F.max_by(F.struct("ticker", "days"), F.struct("days", "position")).alias("l")) \
         .select("l.ticker", "l.days")
+
+
+def rotation_backtest(daily: DataFrame, funds=SECTOR_FUNDS, benchmark: str = BENCHMARK) -> DataFrame:
+    """Daily result of holding the rotation leader, re-chosen every day, against the benchmark.
+
+    For each benchmark date d with an earlier benchmark date p, the leader is
+    the fund with most days beating the benchmark in the year ending at p
+    (ties to the later fund in the list).  The day's returns are each
+    series' adjusted-close change from its previous row; a missing return
+    counts as 0 in the compounded growth.  The leader table is one row per
+    trading date, and the compounding runs over that single daily series,
+    which the calendar bounds.
+    """
+    from tickwise.operators.strategies import leaders_by_asof
+
+    bench_dates = daily.where(F.col("ticker") == benchmark).select("date")
+    prev = F.lag("date").over(Window.orderBy("date"))
+    schedule = bench_dates.distinct().select("date", prev.alias("as_of")).where(F.col("as_of").isNotNull())
+    leaders = leaders_by_asof(daily, schedule.select("as_of").distinct(), funds, benchmark)
+    by_ticker = Window.partitionBy("ticker").orderBy("date")
+    rets = (daily.where(F.col("ticker").isin(benchmark, *funds))
+            .select("ticker", "date", simple_return(F.col("adj_close"), F.lag("adj_close").over(by_ticker)).alias("ret")))
+    held = (schedule.join(leaders.select("as_of", F.col("ticker").alias("leader")), "as_of")
+            .join(rets.withColumnRenamed("ticker", "leader").withColumnRenamed("ret", "leader_ret"),
+                  ["leader", "date"], "left")
+            .join(rets.where(F.col("ticker") == benchmark).select("date", F.col("ret").alias("bench_ret")),
+                  "date", "left"))
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = F.exp(F.sum(F.log1p(F.coalesce("leader_ret", F.lit(0.0)))).over(running))
+    bench_growth = F.exp(F.sum(F.log1p(F.coalesce("bench_ret", F.lit(0.0)))).over(running))
+    return held.select("date", "leader", "leader_ret", "bench_ret", growth.alias("growth"),
+                       bench_growth.alias("bench_growth"))

@@ -48,3 +48,10 @@ SELECT ticker, days FROM counts"""
 
 SECTOR_ROTATION_LEADER_SQL = _YEAR_RETURNS + """
 SELECT ticker, days FROM counts ORDER BY days DESC, position DESC LIMIT 1"""
+
+
+def sector_rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns and compounded growth of holding the day's rotation leader, against the benchmark."""
+    from tickwise.operators.rotation import rotation_backtest
+    daily = daily_prices(read_table(spark, data_dir, "eod_payloads"))
+    return rotation_backtest(daily)
