@@ -1,0 +1 @@
+"""Column expressions and small helpers used inside Spark jobs."""

@@ -1,0 +1 @@
+"""Readers and parsers of the landed market tables and raw vendor files."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the live trade feed and the campaign polls."""
