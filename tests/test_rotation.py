@@ -1,3 +1,5 @@
+import pytest
+
 from tickwise.plans import rotation
 from tests.compare import assert_same_rows
 
@@ -64,3 +66,34 @@ def test_rotation_backtest_equals_loop(spark, small_dir):
     for row in got:
         g *= 1 + (row["leader_ret"] or 0.0)
     assert math.isclose(got[-1]["growth"], g, rel_tol=1e-9)
+
+
+def _leaders_by_rescan(daily, as_of_dates, funds, benchmark):
+    """Reference: recompute each as-of date's year from scratch."""
+    from pyspark.sql import Window, functions as F
+    from tickwise.functions.columns import simple_return
+    rows = daily.where(F.col("ticker").isin(benchmark, *funds)).select("ticker", "date", "adj_close")
+    dates = F.broadcast(as_of_dates)
+    in_year = rows.join(dates, (rows.date <= dates.as_of) & (rows.date > F.add_months(dates.as_of, -12)))
+    w = Window.partitionBy("as_of", "ticker").orderBy("date")
+    rets = in_year.withColumn("ret", simple_return(F.col("adj_close"), F.lag("adj_close").over(w)))
+    bench = rets.where(F.col("ticker") == benchmark).select("as_of", "date", F.col("ret").alias("bench_ret"))
+    counts = (rets.where(F.col("ticker") != benchmark).join(bench, ["as_of", "date"], "left")
+              .groupBy("as_of", "ticker").agg(F.count_if(F.col("ret") > F.col("bench_ret")).alias("days")))
+    return {(r["as_of"], r["ticker"]): r["days"] for r in counts.collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_prefix_count_leaders_equal_rescan(spark, data_root, folder):
+    small_dir = f"{data_root}/{folder}"
+    from pyspark.sql import functions as F
+    from tickwise.operators.rotation import BENCHMARK, SECTOR_FUNDS
+    from tickwise.operators.strategies import leaders_by_asof
+    from tickwise.sources.daily import daily_prices
+    from tickwise.sources.tables import read_table
+    daily = daily_prices(read_table(spark, small_dir, "eod_payloads")).cache()
+    as_of = daily.where(F.col("ticker") == BENCHMARK).select(F.col("date").alias("as_of")).distinct()
+    counts = _leaders_by_rescan(daily, as_of, SECTOR_FUNDS, BENCHMARK)
+    for r in leaders_by_asof(daily, as_of).collect():
+        want = max(((counts.get((r["as_of"], f), 0), i), f) for i, f in enumerate(SECTOR_FUNDS))
+        assert (r["ticker"], r["days"]) == (want[1], want[0][0]), r["as_of"]
