@@ -94,6 +94,9 @@ def test_prefix_count_leaders_equal_rescan(spark, data_root, folder):
     daily = daily_prices(read_table(spark, small_dir, "eod_payloads")).cache()
     as_of = daily.where(F.col("ticker") == BENCHMARK).select(F.col("date").alias("as_of")).distinct()
     counts = _leaders_by_rescan(daily, as_of, SECTOR_FUNDS, BENCHMARK)
-    for r in leaders_by_asof(daily, as_of).collect():
-        want = max(((counts.get((r["as_of"], f), 0), i), f) for i, f in enumerate(SECTOR_FUNDS))
-        assert (r["ticker"], r["days"]) == (want[1], want[0][0]), r["as_of"]
+    running = {r["as_of"]: (r["ticker"], r["days"]) for r in leaders_by_asof(daily, as_of, method="running").collect()}
+    rescan = {r["as_of"]: (r["ticker"], r["days"]) for r in leaders_by_asof(daily, as_of, method="rescan").collect()}
+    assert running == rescan and running
+    for day, got in running.items():
+        want = max(((counts.get((day, f), 0), i), f) for i, f in enumerate(SECTOR_FUNDS))
+        assert got == (want[1], want[0][0]), day
