@@ -194,12 +194,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     known = marks.where("doc_id is not null and digest is not null")
     classes = written(known.groupBy("digest").agg(F.min("doc_id").alias("doc")), "classes")
 
-    heads = known.join(classes, (known.digest == classes.digest) & (known.doc_id == classes.doc), "left_semi")
+    heads = known.join(classes.hint("merge"), (known.digest == classes.digest) & (known.doc_id == classes.doc), "left_semi")
     buckets = heads.select(F.explode("bands").alias("grp"), F.col("doc_id").alias("doc"),
                            F.lit(1).alias("weight"), F.col("sketch").alias("payload"))
     families = components(group_links(buckets, _near_sketches, SKETCH_LIMIT, BUCKET_WEIGHT))
     families = written(families.select(F.col("component").alias("grp"), F.col("node").alias("doc")), "families")
-    sets = written(texts.join(families, texts.doc_id == families.doc).select("grp", "doc", "text")
+    sets = written(texts.join(families.hint("merge"), texts.doc_id == families.doc).select("grp", "doc", "text")
                    .mapInArrow(partial(_sets, words=words), "grp bigint, doc bigint, weight bigint, payload binary"),
                    "sets")
     joined = components(group_links(sets, _near_sets, percent, FAMILY_WEIGHT))
@@ -208,7 +208,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     names = written(classes.join(joined, classes.doc == joined.node, "left")
                     .select("digest", component.alias("class_component")), "classes")
     found = F.coalesce("class_component", "doc_id")
-    return marks.join(names, "digest", "left").select(
+    return marks.join(names.hint("merge"), "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), found).alias("component_id"),
         F.coalesce(F.col("doc_id") == found, F.lit(True)).alias("kept"))
 
