@@ -20,7 +20,7 @@ from tickwise.llm.held_out import held_out
 from tickwise.sources.tables import read_table
 
 #: Labelled documents that the model is fitted to, chosen by a hash of the id.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 4_000
 SLOTS = 1 << 17
 _HALF = SLOTS // 2
 
@@ -73,7 +73,7 @@ def fit_hinge(rows: list[np.ndarray], label: np.ndarray, cost: float = 1.0, pass
     ratio = np.log(rate[0] / rate[1])
     ratio[0] = 1.0
     sign = np.where(label == 1, 1.0, -1.0)
-    scaled = [ratio[row] / np.linalg.norm(ratio[row]) for row in rows]
+    scaled = [(ratio[row] / np.linalg.norm(ratio[row])).astype(np.float32) for row in rows]
     weight, alpha = np.zeros(SLOTS), np.zeros(len(rows))
     order = np.random.default_rng(7)
     for _ in range(passes):

@@ -1,8 +1,9 @@
 """Token ids in Arrow stream files of equal-length sequences and masks.
 
 A shard is a pair of files.  ``*.tokens.arrows`` is an Arrow stream whose rows
-hold one sequence: ``tokens``, a fixed-size list of unsigned 32-bit ids, and
-``mask``, a fixed-size list with 1 for a token and 0 for padding.  All batches
+hold one sequence: ``tokens``, a fixed-size list of unsigned ids (16 bits wide
+if the vocabulary allows, else 32), and ``mask``, a fixed-size list of
+booleans, true for a token and false for padding.  All batches
 but the last have the same number of rows, so sequence ``i`` is row
 ``i % ROWS`` of batch ``i // ROWS``, and a memory-mapped file gives it without
 a copy.  ``*.docs.arrows`` lists the shard's documents in order with their
@@ -35,23 +36,25 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
-def _sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _sequence_schema(length: int, wide: bool) -> pa.Schema:
+    ids = pa.uint32() if wide else pa.uint16()
+    return pa.schema([("tokens", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
-def _sequences(ids: np.ndarray, length: int) -> pa.RecordBatch:
+def _sequences(ids: np.ndarray, length: int, wide: bool) -> pa.RecordBatch:
     """Rows of ``length`` ids; the last one is padded with masked zeros."""
     size = -(-len(ids) // length) * length
-    tokens, mask = np.zeros(size, dtype=np.uint32), np.zeros(size, dtype=np.uint8)
-    tokens[: len(ids)], mask[: len(ids)] = ids, 1
+    tokens, mask = np.zeros(size, dtype=np.uint32 if wide else np.uint16), np.zeros(size, dtype=bool)
+    tokens[: len(ids)], mask[: len(ids)] = ids, True
     return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (tokens, mask)],
-                                      schema=_sequence_schema(length))
+                                      schema=_sequence_schema(length, wide))
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, length: int):
     """Encode one ordered partition into a shard; its name is new for every attempt of the task."""
     shard = TaskContext.get().partitionId()
     encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+    wide = max(encoder(tokenizer).tokenizer.get_vocab_size() - 1, end_id) >= 1 << 16
     name = f"{folder}/{shard:06d}-{uuid.uuid4().hex[:8]}"
     store, base = _located(name)
     store.create_dir(_located(folder)[1], recursive=True)
@@ -59,7 +62,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
     held = bytearray()
     full = 4 * ROWS * length
     with (store.open_output_stream(f"{base}.tokens.arrows") as t, store.open_output_stream(f"{base}.docs.arrows") as d,
-          pa.ipc.new_stream(t, _sequence_schema(length)) as tokens, pa.ipc.new_stream(d, _DOCS) as docs):
+          pa.ipc.new_stream(t, _sequence_schema(length, wide)) as tokens, pa.ipc.new_stream(d, _DOCS) as docs):
         for batch in batches:
             sizes = []
             for text in batch.column("text"):
@@ -67,14 +70,14 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
                 sizes.append(len(ids) // 4)
                 held += ids
                 while len(held) >= full:
-                    tokens.write_batch(_sequences(np.frombuffer(bytes(held[:full]), dtype="<u4"), length))
+                    tokens.write_batch(_sequences(np.frombuffer(bytes(held[:full]), dtype="<u4"), length, wide))
                     del held[:full]
             starts = start + np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
             docs.write_batch(pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(starts[:-1]), pa.array(sizes, pa.int64())], schema=_DOCS))
             start, n_docs = int(starts[-1]), n_docs + len(sizes)
         if held:
-            tokens.write_batch(_sequences(np.frombuffer(bytes(held), dtype="<u4"), length))
+            tokens.write_batch(_sequences(np.frombuffer(bytes(held), dtype="<u4"), length, wide))
     if n_docs:
         yield pa.RecordBatch.from_pylist([{"shard": shard, "path": name, "n_docs": n_docs, "n_tokens": start}])
 
@@ -109,7 +112,7 @@ def read_shard(path: str) -> Iterator[tuple[int | None, int, int, list[np.ndarra
         return pa.ipc.open_stream(store.open_input_stream(base + end))
 
     batches = iter(stream(".tokens.arrows"))
-    values, at = np.empty(0, dtype=np.uint32), 0  # the current batch and the place of its first id
+    values, at = np.empty(0, dtype=np.uint16), 0  # the current batch and the place of its first id
     for docs in stream(".docs.arrows"):
         for doc_id, start, n in zip(*(c.to_pylist() for c in docs.columns)):
             parts, place = [], start
