@@ -141,7 +141,7 @@ def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def read_token_files(shards: DataFrame) -> DataFrame:
     """doc_id, start, n_tokens and ids_crc32 of every document, read from the files."""
-    return (shards.select("shard", "path", "start").repartitionByRange("shard")
+    return (shards.select("shard", "path", "start").repartitionByRange(max(1, shards.count()), "shard")
             .mapInArrow(_read_documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 
