@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from tickwise.llm.storage import written
 from tickwise.sources.tables import read_table
 
 #: Frequent function words of English, German, French and Spanish.
@@ -71,7 +72,7 @@ def _heads_of_next_chunk(rows: DataFrame) -> DataFrame:
 
 
 def with_next_document(documents: DataFrame) -> DataFrame:
-    """doc_id and text (null: empty) with the text of the next document in descending doc_id order.
+    """doc_id, text (null: empty) and its signatures ``own``, and those of the next document in descending order.
 
     The largest follows the smallest.  Rows are ordered in chunks of 64 ids,
     each extended by the row that its last one needs.  Rows with equal ids
@@ -80,15 +81,16 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit(""))
                             .alias("text"))
     chunk = F.coalesce(F.shiftright("doc_id", _IDS_PER_CHUNK_BITS), F.xxhash64("text"))
-    rows = rows.withColumn("chunk", chunk)
-    heads = _heads_of_next_chunk(rows)
+    rows = rows.withColumn("chunk", chunk).withColumn("own", signatures(F.col("text")))
+    heads = written(_heads_of_next_chunk(rows), "heads")
     extra = rows.join(heads, rows.doc_id == heads["head"]).select(
-        "doc_id", "text", F.col("to_chunk").alias("chunk"), F.lit(1).alias("extra"))
+        "doc_id", "text", F.col("to_chunk").alias("chunk"), "own", F.lit(1).alias("extra"))
     order = Window.partitionBy("chunk").orderBy(F.col("doc_id").isNull(), "extra", F.desc("doc_id"),
                                                 F.xxhash64("text"))
-    return (rows.withColumn("extra", F.lit(0)).union(extra).withColumn("next_text", F.lead("text").over(order))
-            .where("extra = 0").select("doc_id", "text", F.when(F.col("doc_id").isNull(), F.col("text"))
-                                       .otherwise(F.coalesce("next_text", "text")).alias("next_text")))
+    near = F.lead(F.struct("text", "own")).over(order)
+    near = F.when(F.col("doc_id").isNull() | near.isNull(), F.struct("text", "own")).otherwise(near)
+    return (rows.withColumn("extra", F.lit(0)).union(extra).withColumn("near", near).where("extra = 0")
+            .select("doc_id", "text", "own", F.col("near.text").alias("next_text"), F.col("near.own").alias("next")))
 
 
 def edited_fingerprints(documents: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
                       F.substring("next_text", F.lit(1), third))
     found = with_next_document(documents).withColumn("edited", edited).select(
         "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        *(signatures(F.col(c)).alias(name) for c, name in (("text", "own"), ("edited", "changed"), ("next_text", "next"))))
+        "own", signatures(F.col("edited")).alias("changed"), "next")
     return found.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
                         fingerprint(F.col("changed")).alias("edited_fingerprint"),
                         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
