@@ -81,15 +81,16 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit(""))
                             .alias("text"))
     chunk = F.coalesce(F.shiftright("doc_id", _IDS_PER_CHUNK_BITS), F.xxhash64("text"))
-    rows = rows.withColumn("chunk", chunk).withColumn("own", signatures(F.col("text")))
+    rows = rows.withColumn("chunk", chunk)
     heads = written(_heads_of_next_chunk(rows), "heads")
     extra = rows.join(heads, rows.doc_id == heads["head"]).select(
-        "doc_id", "text", F.col("to_chunk").alias("chunk"), "own", F.lit(1).alias("extra"))
+        "doc_id", "text", F.col("to_chunk").alias("chunk"), F.lit(1).alias("extra"))
     order = Window.partitionBy("chunk").orderBy(F.col("doc_id").isNull(), "extra", F.desc("doc_id"),
                                                 F.xxhash64("text"))
     near = F.lead(F.struct("text", "own")).over(order)
     near = F.when(F.col("doc_id").isNull() | near.isNull(), F.struct("text", "own")).otherwise(near)
-    return (rows.withColumn("extra", F.lit(0)).union(extra).withColumn("near", near).where("extra = 0")
+    both = rows.withColumn("extra", F.lit(0)).union(extra).withColumn("own", signatures(F.col("text")))
+    return (both.withColumn("near", near).where("extra = 0")
             .select("doc_id", "text", "own", F.col("near.text").alias("next_text"), F.col("near.own").alias("next")))
 
 
