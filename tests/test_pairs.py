@@ -119,3 +119,51 @@ def test_vectorised_sweep_equals_per_length():
     for L in (0, 1, 2, 3, 5, 6, 40, 60, 200, 254):
         assert math.isclose(many[L], P._split_profit(pa, pb, 5, L), rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(many[L], _loop_profit(pa, pb, 5, L), rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("n", [14, 17, 20])
+def test_cointegration_of_short_series_equals_least_squares(n):
+    import math
+    import numpy as np
+    from tickwise.operators.pairs import engle_granger
+    rng = np.random.default_rng(n)
+    b = 50 + rng.normal(size=n).cumsum()
+    a = 2 * b + rng.normal(size=n)
+    x = np.column_stack([np.ones(n), b])
+    e = a - x @ np.linalg.lstsq(x, a, rcond=None)[0]
+    de = np.diff(e)
+
+    def fit(p, first):
+        rows = range(first, n)
+        design = np.array([[e[t - 1], *(de[t - 1 - j] for j in range(1, p + 1))] for t in rows])
+        y = np.array([de[t - 1] for t in rows])
+        coef = np.linalg.lstsq(design, y, rcond=None)[0]
+        return coef, ((y - design @ coef) ** 2).sum(), design
+    most = math.ceil(12 * (n / 100) ** 0.25)
+    free = n - most - 1
+    scores = [(free * math.log(fit(p, most + 1)[1] / free) + 2 * (p + 1), p) for p in range(min(most, free - 2) + 1)]
+    p = min(scores)[1]
+    coef, ssr, design = fit(p, p + 1)
+    want = coef[0] / math.sqrt(ssr / (len(design) - p - 1) * np.linalg.inv(design.T @ design)[0, 0])
+    lags, score, _ = engle_granger(a, b)
+    assert lags == p and score == pytest.approx(want, rel=1e-6)
+
+
+def test_window_profit_skips_missing_ratios():
+    import numpy as np
+    from tickwise.operators.pairs import split_profits
+    rng = np.random.default_rng(2)
+    a, b = 50 + rng.normal(size=120).cumsum(), 40 + rng.normal(size=120)
+    b[[3, 47]] = 0.0
+    ratio = np.array([x / y if y else np.nan for x, y in zip(a, b)])
+    units = cash = profit = 0.0
+    for t in range(19, 120):
+        last = ratio[t - 19 : t + 1]
+        z = (np.nanmean(ratio[t - 4 : t + 1]) - np.nanmean(last)) / np.nanstd(last, ddof=1)
+        if abs(z) > 1:
+            units -= np.sign(z)
+            cash += np.sign(z) * np.nan_to_num(ratio[t])
+        elif abs(z) < 0.5:
+            profit += units * a[t] + cash * b[t]
+            units = cash = 0.0
+    assert profit != 0 and split_profits(a, b, [20])[0] == pytest.approx(profit)

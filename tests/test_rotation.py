@@ -84,7 +84,7 @@ def _leaders_by_rescan(daily, as_of_dates, funds, benchmark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_prefix_count_leaders_equal_rescan(spark, data_root, folder):
+def test_leaders_equal_a_rescan_of_each_year(spark, data_root, folder):
     small_dir = f"{data_root}/{folder}"
     from pyspark.sql import functions as F
     from tickwise.operators.rotation import BENCHMARK, SECTOR_FUNDS
@@ -94,9 +94,31 @@ def test_prefix_count_leaders_equal_rescan(spark, data_root, folder):
     daily = daily_prices(read_table(spark, small_dir, "eod_payloads")).cache()
     as_of = daily.where(F.col("ticker") == BENCHMARK).select(F.col("date").alias("as_of")).distinct()
     counts = _leaders_by_rescan(daily, as_of, SECTOR_FUNDS, BENCHMARK)
-    running = {r["as_of"]: (r["ticker"], r["days"]) for r in leaders_by_asof(daily, as_of, method="running").collect()}
-    rescan = {r["as_of"]: (r["ticker"], r["days"]) for r in leaders_by_asof(daily, as_of, method="rescan").collect()}
-    assert running == rescan and running
-    for day, got in running.items():
+    leaders = {r["as_of"]: (r["ticker"], r["days"]) for r in leaders_by_asof(daily, as_of).collect()}
+    assert leaders
+    for day, got in leaders.items():
         want = max(((counts.get((day, f), 0), i), f) for i, f in enumerate(SECTOR_FUNDS))
         assert got == (want[1], want[0][0]), day
+
+
+@pytest.mark.parametrize("n_dates", [10, 100])
+def test_leader_whose_prices_stop_keeps_its_days(spark, n_dates):
+    import datetime as dt
+    from tickwise.operators.strategies import leaders_by_asof
+    days = [dt.date(2022, 1, 1) + dt.timedelta(i) for i in range(300)]
+    price = lambda fund, i: {"B": 100.0, "X": 100.0 + i, "Y": 100.0 + (i % 2)}[fund]
+    rows = [(f, d, price(f, i)) for i, d in enumerate(days) for f in "BXY" if f != "X" or i < 180]
+    daily = spark.createDataFrame(rows, "ticker string, date date, adj_close double")
+    as_of = spark.createDataFrame([(d,) for d in days[-n_dates:]], "as_of date")
+    got = {r["as_of"]: (r["ticker"], r["days"]) for r in leaders_by_asof(daily, as_of, ("X", "Y"), "B").collect()}
+    assert got == {d: ("X", 179) for d in days[-n_dates:]}
+
+
+def test_total_loss_ends_the_growth(spark):
+    import datetime as dt
+    from tickwise.operators.rotation import rotation_backtest
+    days = [dt.date(2022, 1, 3) + dt.timedelta(i) for i in range(5)]
+    rows = [("B", d, 100.0) for d in days] + list(zip("XXXXX", days, (100.0, 103.0, 106.0, 0.0, 5.0)))
+    daily = spark.createDataFrame(rows, "ticker string, date date, adj_close double")
+    growth = [r["growth"] for r in rotation_backtest(daily, ("X",), "B").orderBy("date").collect()]
+    assert growth[1] > 1 and growth[2:] == [0.0, 0.0]

@@ -67,7 +67,7 @@ def rotation_backtest(daily: DataFrame, funds=SECTOR_FUNDS, benchmark: str = BEN
     the fund with most days beating the benchmark in the year ending at p
     (ties to the later fund in the list).  The day's returns are each
     series' adjusted-close change from its previous row; a missing return
-    counts as 0 in the compounded growth.  The leader table is one row per
+    counts as 0 in the compounded growth, and a total loss ends it at 0.  The leader table is one row per
     trading date, and the compounding runs over that single daily series,
     which the calendar bounds.
     """
@@ -86,7 +86,11 @@ def rotation_backtest(daily: DataFrame, funds=SECTOR_FUNDS, benchmark: str = BEN
             .join(rets.where(F.col("ticker") == benchmark).select("date", F.col("ret").alias("bench_ret")),
                   "date", "left"))
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    growth = F.exp(F.sum(F.log1p(F.coalesce("leader_ret", F.lit(0.0)))).over(running))
-    bench_growth = F.exp(F.sum(F.log1p(F.coalesce("bench_ret", F.lit(0.0)))).over(running))
+
+    def compounded(ret: str):
+        lost = F.max(F.coalesce(F.col(ret) <= -1, F.lit(False))).over(running)
+        return F.when(lost, 0.0).otherwise(F.exp(F.sum(F.log1p(F.coalesce(ret, F.lit(0.0)))).over(running)))
+
+    growth, bench_growth = compounded("leader_ret"), compounded("bench_ret")
     return held.select("date", "leader", "leader_ret", "bench_ret", growth.alias("growth"),
                        bench_growth.alias("bench_growth"))
