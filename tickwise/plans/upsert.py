@@ -2,11 +2,14 @@
 
 Each merge keeps, per (ticker, date), the row of the latest fetch (then the
 higher request id), whatever the order or grouping of the batches, and
-merging a batch twice changes nothing.  Every merge writes a new version of
-the table and then a small state record naming that version and the last
-merged ``fetched_at``; a restart reads the newest state record and resumes
-after it.  Versions are never rewritten in place, so a reader of an older
-version is never disturbed.
+merging a batch twice changes nothing.  The table lies in folders by year; a
+merge writes new folders for the years that its responses touch and leaves
+the others as they are, so a reader of an older version is never disturbed.
+
+A merge counts once its state record is written.  The record names the years
+written and the last merged ``fetched_at``; the merged requests are listed
+beside it, so a response that arrives late, or that shares its fetch time
+with merged ones, is still picked up by the next run.
 """
 
 from __future__ import annotations
@@ -15,15 +18,18 @@ import hashlib
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.session import checkpoint_root
 from tickwise.sources.daily import EOD_FIELDS, VOLUME_COLUMNS, parse_eod_payloads
 from tickwise.sources.tables import read_table, table_path
+from tickwise.streaming.runner import read_or_empty
 
 VALUE_COLUMNS = [c for _, c in EOD_FIELDS] + ["request_id"]
 OUTPUT_COLUMNS = ["ticker", "date", *VALUE_COLUMNS]
+STATE_SCHEMA = "version bigint, merge string, years array<int>, last_fetched_at timestamp"
+REQUEST_SCHEMA = "request_id bigint, ticker string, fetched_at timestamp, merge string"
+REQUEST_KEY = ["request_id", "ticker", "fetched_at"]
 
 
 def _resolve(rows: DataFrame) -> DataFrame:
@@ -32,63 +38,70 @@ def _resolve(rows: DataFrame) -> DataFrame:
     return best.select("ticker", "date", *[F.col(f"b.{c}").alias(c) for c in (*VALUE_COLUMNS, "fetched_at")])
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The table after merging one batch of raw responses into ``current``."""
-    incoming = parse_eod_payloads(batch).select("ticker", "date", *VALUE_COLUMNS, "fetched_at")
-    rows = incoming if current is None else current.unionByName(incoming)
-    return _resolve(rows)
+def _parsed(payloads: DataFrame) -> DataFrame:
+    return parse_eod_payloads(payloads).select("ticker", "date", *VALUE_COLUMNS, "fetched_at")
 
 
-def latest_state(spark: SparkSession, table_dir: str):
-    """(version, location, last merged fetched_at) of the newest merge, or None."""
-    try:
-        state = spark.read.parquet(os.path.join(table_dir, "_state"))
-    except AnalysisException:
-        return None
-    row = state.orderBy(F.col("version").desc()).first()
-    return None if row is None else (row["version"], row["location"], row["last_fetched_at"])
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", F.coalesce(F.year("date"), F.lit(0)))
+
+
+def merge_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per finished merge."""
+    return read_or_empty(spark, os.path.join(table_dir, "state"), STATE_SCHEMA)
+
+
+def merged_table(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The table after the last finished merge: each year as its newest merge wrote it."""
+    live = (merge_history(spark, table_dir).select("version", "merge", F.explode("years").alias("year"))
+            .groupBy("year").agg(F.max_by("merge", "version").alias("merge")).collect())  # one row per year
+    if not live:
+        return spark.createDataFrame([], schema)
+    rows = os.path.join(table_dir, "rows")
+    folders = [os.path.join(rows, f"merge={r['merge']}", f"year={r['year']}") for r in live]
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def _merge(spark: SparkSession, pending: DataFrame, table_dir: str, schema) -> None:
+    incoming = _with_year(_parsed(pending)).checkpoint()
+    years = sorted(r[0] for r in incoming.select("year").distinct().collect())
+    merge = f"m{uuid.uuid4().hex[:16]}"
+    touched = _with_year(merged_table(spark, table_dir, schema)).where(F.col("year").isin(years))
+    (_with_year(_resolve(incoming.unionByName(touched).drop("year"))).repartition("year", "ticker")
+     .write.partitionBy("year").parquet(os.path.join(table_dir, "rows", f"merge={merge}")))
+    (pending.select(*REQUEST_KEY, F.lit(merge).alias("merge"))
+     .write.mode("append").parquet(os.path.join(table_dir, "requests")))
+    version = (merge_history(spark, table_dir).agg(F.max("version")).first()[0] or 0) + 1
+    (pending.agg(F.lit(version).cast("bigint").alias("version"), F.lit(merge).alias("merge"),
+                 F.lit(years).cast("array<int>").alias("years"), F.max("fetched_at").alias("last_fetched_at"))
+     .write.mode("append").parquet(os.path.join(table_dir, "state")))
 
 
 def upsert_batches(spark: SparkSession, payloads: DataFrame, table_dir: str, batch_key=None) -> DataFrame:
-    """Merge ``payloads`` batch by batch (by fetch day by default) after the recorded state.
+    """Merge the responses in ``payloads`` that no earlier merge holds and return the resulting table.
 
-    Only batches fetched after the last merged ``fetched_at`` are read; each
-    batch is one merge.  Returns the resulting table without the bookkeeping
-    column.
+    All of them are one merge, or one merge for each value of ``batch_key``.
     """
-    key = batch_key if batch_key is not None else F.to_date("fetched_at")
-    state = latest_state(spark, table_dir)
-    version, location, last = state if state else (0, None, None)
-    pending = payloads if last is None else payloads.where(F.col("fetched_at") > F.lit(last))
-    batches = [r[0] for r in pending.select(key.alias("k")).distinct().orderBy("k").collect()]
-    current = spark.read.parquet(location) if location else None
-    for b in batches:
-        batch = pending.where(key == F.lit(b))
-        merged = merge_batch(current, batch)
-        version += 1
-        location = os.path.join(table_dir, f"v{version:08d}")
-        merged.write.parquet(location)
-        current = spark.read.parquet(location)
-        last_fetched = current.agg(F.max("fetched_at")).first()[0]
-        (spark.createDataFrame([(version, location, last_fetched)],
-                               "version long, location string, last_fetched_at timestamp")
-         .write.mode("append").parquet(os.path.join(table_dir, "_state")))
-    if current is None:
-        return spark.createDataFrame([], _output_schema(payloads))
-    return current.select(*[(F.col(c).cast("bigint") if c in VOLUME_COLUMNS else F.col(c)).alias(c)
-                            for c in OUTPUT_COLUMNS])
-
-
-def _output_schema(payloads: DataFrame):
-    return merge_batch(None, payloads.limit(0)).select(*OUTPUT_COLUMNS).schema
+    checkpoint_root(spark)
+    schema = _parsed(payloads).schema
+    finished = merge_history(spark, table_dir).select("merge")
+    merged = read_or_empty(spark, os.path.join(table_dir, "requests"), REQUEST_SCHEMA).join(finished, "merge")
+    pending = payloads.join(merged.select(*REQUEST_KEY).distinct(), REQUEST_KEY, "left_anti")
+    if batch_key is not None:
+        for value in [r[0] for r in pending.select(batch_key.alias("k")).distinct().orderBy("k").collect()]:
+            _merge(spark, pending.where(batch_key.eqNullSafe(F.lit(value))), table_dir, schema)
+    elif not pending.isEmpty():
+        _merge(spark, pending, table_dir, schema)
+    return merged_table(spark, table_dir, schema).select(
+        *[(F.col(c).cast("bigint") if c in VOLUME_COLUMNS else F.col(c)).alias(c) for c in OUTPUT_COLUMNS])
 
 
 def upsert_daily_prices(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
-    """Merge all landed responses, one fetch day at a time, into the upserted daily prices table.
+    """Merge all landed responses into the upserted daily prices table.
 
     The table lives under the shared checkpoint root.  With ``resume`` its
-    folder is derived from the source path, so a re-run continues after the
-    last merged fetch; otherwise each run builds a new table.
+    folder is derived from the source path, so a re-run merges only the
+    responses that arrived since; otherwise each run builds a new table.
     """
     source = table_path(data_dir, "eod_payloads")
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
