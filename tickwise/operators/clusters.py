@@ -3,10 +3,9 @@
 The silhouette under squared Euclidean distance needs no pairwise pass.
 For a point x and a cluster L with n_L points, vector sum S_L and sum of
 squared norms Q_L, the total squared distance from x to L's points is
-n_L |x|^2 - 2 x.S_L + Q_L.  Per-cluster statistics are one aggregate; they
-hold (number of labels) x (dimension) numbers; after a check of their size
-they are collected and shipped to every task inside the expression, as
-Spark's own clustering evaluator broadcasts them.
+n_L |x|^2 - 2 x.S_L + Q_L.  Per-cluster statistics are one aggregate of
+(number of labels) x (dimension) numbers, which reaches the points as a
+scalar subquery.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, functions as F
 
-MAX_LABELS = 100_000
-
 
 def clean_vectors(df: DataFrame, vec: str = "embedding", label: str = "label") -> DataFrame:
     """Rows with a label and a complete vector of the most common length, as doubles."""
@@ -44,20 +41,16 @@ def _dot(a, b):
 def silhouette(vectors: DataFrame) -> DataFrame:
     """Mean silhouette, number of points and number of labels (null silhouette under two labels)."""
     labels = vectors.select("label").distinct().count()
-    if labels > MAX_LABELS:
-        raise ValueError(f"{labels} labels exceed the {MAX_LABELS} whose statistics are broadcast")
     sq = _dot(F.col("vec"), F.col("vec"))
     stats = (vectors.select("label", array_to_vector("vec").alias("v"), sq.alias("sq"))
              .groupBy("label")
              .agg(vector_to_array(Summarizer.sum(F.col("v"))).alias("sum"),
                   F.count(F.lit(1)).alias("n"), F.sum("sq").alias("q")))
-    table = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["n"]).alias("n"),
-                               F.lit(r["q"]).alias("q"), F.lit(list(r["sum"])).alias("sum"))
-                      for r in stats.collect()])
-    per_cluster = F.transform(table, lambda c: F.struct(
+    table = stats.agg(F.collect_list(F.struct("label", "n", "q", "sum"))).scalar()
+    per_cluster = F.transform("clusters", lambda c: F.struct(
         c["label"].alias("label"), c["n"].alias("n"),
         (c["n"] * F.col("sq") - 2 * _dot(F.col("vec"), c["sum"]) + c["q"]).alias("total")))
-    pts = vectors.select("label", sq.alias("sq"), "vec").withColumn("pc", per_cluster)
+    pts = vectors.select("label", sq.alias("sq"), "vec", table.alias("clusters")).withColumn("pc", per_cluster)
     own = F.filter("pc", lambda c: c["label"] == F.col("label"))[0]
     others = F.filter("pc", lambda c: c["label"] != F.col("label"))
     a = F.try_divide(own["total"], (own["n"] - 1).cast("double"))
