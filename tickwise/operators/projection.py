@@ -32,11 +32,11 @@ def _simulate_chunk(mu: float, sigma: float, paths: int, steps: int, initial: fl
 def project_values(moments: DataFrame, paths: int = 10_000, steps: int = 252,
                    initial: float = 100_000.0, contribution: float = 0.0,
                    seed: int = 20_221_230, key: str = "ticker") -> DataFrame:
-    """Expected and simulated final value per series.
+    """Expected and simulated final value per series, with a contribution added after every step.
 
-    ``moments`` holds (key, mu, sigma).  ``expected`` is the closed form
-    initial * (1 + mu)^steps (exact without contributions); ``simulated`` is
-    the mean final value over ``paths`` simulated paths.
+    ``moments`` holds (key, mu, sigma).  ``expected`` and ``deviation`` are
+    the exact mean and standard deviation of the final value; ``simulated``
+    is the mean over ``paths`` simulated paths.
     """
     n_chunks = -(-paths // CHUNK_PATHS)
     chunks = (moments.select(key, "mu", "sigma",
@@ -56,6 +56,15 @@ def project_values(moments: DataFrame, paths: int = 10_000, steps: int = 252,
 
     sums = chunks.mapInPandas(simulate, f"{key} string, total double, paths long")
     simulated = sums.groupBy(key).agg((F.sum("total") / F.sum("paths")).alias("simulated"))
-    expected = F.lit(initial) * F.pow(1 + F.col("mu"), F.lit(float(steps)))
-    return (moments.join(simulated, key)
-            .select(key, "mu", "sigma", expected.alias("expected"), "simulated"))
+    growth = 1 + F.col("mu")
+
+    def step(state, _):
+        mean, variance = state["mean"], state["variance"]
+        spread = F.col("sigma") * F.col("sigma") * (variance + mean * mean)
+        return F.struct((growth * mean + contribution).alias("mean"), (growth * growth * variance + spread).alias("variance"))
+
+    start = F.struct(F.lit(float(initial)).alias("mean"), F.lit(0.0).alias("variance"))
+    final = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)
+    return (moments.join(simulated, key).withColumn("final", final)
+            .select(key, "mu", "sigma", F.col("final.mean").alias("expected"),
+                    F.sqrt("final.variance").alias("deviation"), "simulated"))

@@ -160,7 +160,7 @@ def project_portfolio_values(spark: SparkSession, data_dir: str, paths: int = 10
     moments = (daily_returns_of(spark, data_dir).groupBy("ticker")
                .agg(F.count("ret").alias("n"), F.avg("ret").alias("mu"), F.stddev_samp("ret").alias("sigma"))
                .where(F.col("n") >= 2))
-    return project_values(moments, paths=paths, steps=steps, initial=initial)
+    return project_values(moments, paths=paths, steps=steps, initial=initial).drop("deviation")
 
 
 # Reference SQL of the daily jobs, for DuckDB over the landed tables.

@@ -49,6 +49,30 @@ def screen_cointegrated_pairs(spark: SparkSession, data_dir: str, alpha: float =
     return screen_pairs(aligned_pairs(spark, data_dir), alpha)
 
 
+def cointegration_matrices(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """The pair screen of each portfolio as matrix rows: one row per member, one entry per member.
+
+    Only the upper triangle holds results; elsewhere the score is 0 and the p-value 1.
+    """
+    rows = (portfolio_members(spark, data_dir).groupBy("portfolio")
+            .agg(F.array_sort(F.collect_set("ticker")).alias("tickers"))
+            .select("portfolio", F.explode("tickers").alias("ticker"), "tickers"))
+    later = F.filter("tickers", lambda t: t > F.col("ticker"))
+    screened = (screen_cointegrated_pairs(spark, data_dir, alpha).where("score is not null and pvalue is not null")
+                .select(F.col("a").alias("ticker"), "b", "score", "pvalue"))
+    found = (rows.select("portfolio", "ticker", F.explode(later).alias("b")).join(screened, ["ticker", "b"])
+             .groupBy("portfolio", "ticker")
+             .agg(F.map_from_entries(F.collect_list(F.struct("b", F.struct("score", "pvalue")))).alias("found")))
+
+    def entries(name: str, missing: float):
+        return F.transform("tickers", lambda t: F.coalesce(F.try_element_at("found", t)[name], F.lit(missing)))
+
+    linked = F.filter("tickers", lambda t: F.coalesce(F.try_element_at("found", t)["pvalue"] < alpha, F.lit(False)))
+    return rows.join(found, ["portfolio", "ticker"], "left").select(
+        "portfolio", "ticker", "tickers", entries("score", 0.0).alias("scores"),
+        entries("pvalue", 1.0).alias("pvalues"), linked.alias("cointegrated_with"))
+
+
 def pair_ratio_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratio of each pair and its whole-series z-score."""
     return P.ratio_zscore(aligned_pairs(spark, data_dir)).select("a", "b", "date", "ratio", "z")

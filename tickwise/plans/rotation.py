@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.plans.sql_common import DAILY_CTE
-from tickwise.operators.rotation import outperformance_counts, rotation_leader
+from tickwise.operators.rotation import outperformance_counts, rotation_backtest, rotation_leader
+from tickwise.operators.risk import drawdown_measures
+from tickwise.session import checkpoint_root
 from tickwise.sources.daily import daily_prices
 from tickwise.sources.tables import read_table
 
@@ -52,6 +54,17 @@ SELECT ticker, days FROM counts ORDER BY days DESC, position DESC LIMIT 1"""
 
 def sector_rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns and compounded growth of holding the day's rotation leader, against the benchmark."""
-    from tickwise.operators.rotation import rotation_backtest
     daily = daily_prices(read_table(spark, data_dir, "eod_payloads"))
     return rotation_backtest(daily)
+
+
+def rotation_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawdown risk of the rotation strategy's daily returns beside the benchmark's, over their shared dates."""
+    held = sector_rotation_backtest(spark, data_dir).where("leader_ret is not null and bench_ret is not null")
+    series = held.select("date", F.inline(F.array(
+        F.struct(F.lit("rotation").alias("series"), F.col("leader_ret").alias("ret")),
+        F.struct(F.lit("benchmark").alias("series"), F.col("bench_ret").alias("ret")))))
+    checkpoint_root(spark)
+    series = series.checkpoint()
+    days = series.groupBy("series").agg(F.count("*").alias("days"))
+    return days.join(drawdown_measures(series, key="series"), "series")
