@@ -82,27 +82,55 @@ def test_linkage_and_clusters(spark, small_dir):
     assert portfolio.asset_clusters(spark, small_dir).count() == len(order)
 
 
-def test_weights_by_measure(spark, small_dir):
-    rows = portfolio.hrp_weights_by_measure(spark, small_dir).collect()
-    sums = {}
-    for r in rows:
-        sums[(r["portfolio"], r["measure"])] = sums.get((r["portfolio"], r["measure"]), 0) + r["weight"]
-    assert {m for _, m in sums} == set(H.RISK_MEASURES)
-    for v in sums.values():
-        assert abs(v - 1) < 1e-9
-
-
-def test_series_risk_matches_spark_measures(spark, small_dir):
-    from tickwise.plans import daily
-    rets = {}
-    for r in daily.daily_returns(spark, small_dir).orderBy("ticker", "date").collect():
-        if r["ret"] is not None:
-            rets.setdefault(r["ticker"], []).append(r["ret"])
-    tail = {r["ticker"]: r for r in daily.tail_risk_measures(spark, small_dir).collect()}
-    dd = {r["ticker"]: r for r in daily.drawdown_risk_measures(spark, small_dir).collect()}
-    for t, r in rets.items():
-        r = np.array(r)
-        assert np.isclose(H.series_risk(r, "CVaR"), tail[t]["cvar"])
-        assert np.isclose(H.series_risk(r, "TGRG"), tail[t]["tgrg"])
-        assert np.isclose(H.series_risk(r, "CDaR_Rel"), dd[t]["cdar_rel"])
-        assert np.isclose(H.series_risk(r, "UCI"), dd[t]["uci"])
+def _drawdown(r):
+    value = 1 + np.cumsum(r)
+    return (np.maximum(1, np.maximum.accumulate(value)) - value).max()
+
+
+RISKS = {
+    "mv": lambda r: r.var(ddof=1),
+    "mad": lambda r: np.abs(r - r.mean()).mean(),
+    "wr": lambda r: -r.min(),
+    "mdd": _drawdown,
+}
+
+
+def test_weights_by_measure_follow_the_leaf_order(spark, small_dir):
+    panel = portfolio._panel(spark, small_dir).toPandas()
+    order = portfolio.asset_leaf_order(spark, small_dir).toPandas().sort_values("position")
+    found = portfolio.hrp_weights_by_measure(spark, small_dir).toPandas()
+    assert found["measure"].nunique() == 27
+    assert (found["weight"] >= 0).all()
+    assert np.allclose(found.groupby(["portfolio", "measure"])["weight"].sum(), 1)
+    for name, rows in panel.groupby("portfolio"):
+        wide = rows.pivot(index="date", columns="ticker", values="ret").sort_index()
+        for measure, risk in RISKS.items():
+            weights = {}
+
+            def share(tickers, weight):
+                if len(tickers) == 1:
+                    weights[tickers[0]] = weight
+                    return
+                halves, risks = (tickers[: len(tickers) // 2], tickers[len(tickers) // 2:]), []
+                for half in halves:
+                    held = np.array([1 / risk(wide[t].to_numpy()) for t in half])
+                    risks.append(risk(wide[half].to_numpy() @ (held / held.sum())))
+                share(halves[0], weight * risks[1] / sum(risks))
+                share(halves[1], weight * risks[0] / sum(risks))
+
+            share(list(order.loc[order["portfolio"] == name, "ticker"]), 1.0)
+            rows_found = found[(found["portfolio"] == name) & (found["measure"] == measure)]
+            assert weights == pytest.approx(dict(zip(rows_found["ticker"], rows_found["weight"])), rel=1e-6)
+
+
+def test_linkage_and_leaf_order_of_many_members():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 400)) + rng.normal(size=(300, 1))
+    dist = np.sqrt((1 - np.corrcoef(x, rowvar=False)) / 2)
+    np.fill_diagonal(dist, 0)
+    steps = H.single_linkage(dist)
+    heights = [d for _, _, d, _ in steps]
+    assert heights == sorted(heights) and steps[-1][3] == 400
+    order = H.optimal_leaf_order(dist, steps)
+    assert sorted(order) == list(range(400))
+    assert order[0] < order[-1]

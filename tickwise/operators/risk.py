@@ -211,3 +211,34 @@ def entropic_measures(returns: DataFrame, key="ticker", order="date", value="ret
     schema = f"{key} string, evar double, edar double, edar_rel double"
     return (returns.where(F.col(value).isNotNull()).select(key, order, value)
             .groupBy(key).applyInPandas(per_series, schema))
+
+
+#: The columns of each family of measures that hold a risk; 27 in all.
+RISK_FAMILIES = {
+    dispersion_measures: ("vol", "mv", "mad", "gmd", "rg"),
+    downside_measures: ("msv", "flpm", "slpm", "wr"),
+    tail_measures: ("var", "cvar", "tg", "cvrg", "tgrg"),
+    drawdown_measures: ("mdd", "add", "dar", "cdar", "uci", "mdd_rel", "add_rel", "dar_rel", "cdar_rel", "uci_rel"),
+    entropic_measures: ("evar", "edar", "edar_rel"),
+}
+
+
+def risk_by_measure(returns: DataFrame, keys) -> DataFrame:
+    """(keys..., measure, risk) of every series of (keys..., date, ret) rows.
+
+    Where ``measure`` is one of the keys, a series gets only the measure that
+    it names.
+    """
+    named = "measure" in keys
+    name = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias("series")
+    found = None
+    for family, columns in RISK_FAMILIES.items():
+        rows = returns.where(F.col("measure").isin(*columns)) if named else returns
+        risks = (family(rows.select(name, "date", "ret"), key="series")
+                 .select("series", *[F.col(c).cast("double") for c in columns])
+                 .unpivot("series", list(columns), "risk_measure", "risk"))
+        found = risks if found is None else found.union(risks)
+    found = found.select(F.from_json("series", returns.select(*keys).schema).alias("key"), "risk_measure", "risk")
+    if named:
+        return found.where("key.measure = risk_measure").select("key.*", "risk")
+    return found.select("key.*", F.col("risk_measure").alias("measure"), "risk")
