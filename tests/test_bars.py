@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 
 SQL_CASES = [
     ("load_intraday_bars", "LOAD_INTRADAY_BARS_SQL"),
+    ("repair_intraday_bars", "REPAIR_INTRADAY_BARS_SQL"),
     ("audit_landing_files", "AUDIT_LANDING_FILES_SQL"),
     ("session_bars", "SESSION_BARS_SQL"),
     ("daily_snapshot_bars", "DAILY_SNAPSHOT_BARS_SQL"),

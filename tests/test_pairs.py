@@ -167,3 +167,23 @@ def test_window_profit_skips_missing_ratios():
             profit += units * a[t] + cash * b[t]
             units = cash = 0.0
     assert profit != 0 and split_profits(a, b, [20])[0] == pytest.approx(profit)
+
+
+def test_out_of_sample_trading_learns_from_the_first_part_alone(spark, small_dir):
+    aligned = pairs.aligned_pairs(spark, small_dir).toPandas()
+    found = P.trade_out_of_sample(spark.createDataFrame(aligned), alpha=0.5).toPandas().set_index(["a", "b"])
+    swept = pairs.sweep_pair_windows(spark, small_dir).toPandas().set_index(["a", "b"])
+    chosen = found[found["chosen"]]
+    assert len(found) == len(swept) and 0 < len(chosen)
+    assert found[~found["chosen"]][["length", "train_profit", "test_profit"]].isna().all(axis=None)
+    assert (chosen["length"] == swept.loc[chosen.index, "best_train_len"]).all()
+    assert np.allclose(chosen["train_profit"], swept.loc[chosen.index, "best_train_score"])
+    assert np.allclose(chosen["test_profit"], swept.loc[chosen.index, "test_score_of_train_best"])
+
+    aligned = aligned.sort_values(["a", "b", "date"])
+    place, rows = (getattr(aligned.groupby(["a", "b"])["date"], f) for f in ("cumcount", "transform"))
+    later = place() >= np.ceil(0.7 * rows("size"))
+    aligned.loc[later, "price_a"] *= 3
+    changed = P.trade_out_of_sample(spark.createDataFrame(aligned), alpha=0.5).toPandas().set_index(["a", "b"])
+    learned = ["pvalue", "chosen", "length", "train_profit"]
+    assert changed.loc[found.index, learned].equals(found[learned])

@@ -50,6 +50,11 @@ def test_hrp_two_assets():
     assert np.allclose(H.hrp_variance_weights(cov, [0, 1]), [0.8, 0.2])
 
 
+def test_members_without_variance_hold_everything():
+    assert np.allclose(H.hrp_variance_weights(np.diag([1.0, 0.0, 4.0]), [0, 1, 2]), [0, 1, 0])
+    assert np.allclose(H.hrp_variance_weights(np.diag([0.0, 3.0, 0.0, 2.0]), [0, 1, 2, 3]), [0.5, 0, 0.5, 0])
+
+
 def test_hrp_weights_job(spark, small_dir):
     rows = portfolio.risk_contributions(spark, small_dir).collect()
     by_pf = {}

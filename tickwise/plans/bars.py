@@ -15,7 +15,7 @@ from tickwise.plans.sql_common import bars_cte
 from tickwise.plans.tables import ensure_database, save_table
 from tickwise.session import checkpoint_root
 from tickwise.sources.accounts import net_liquidation
-from tickwise.sources.bars import invalid_lines_by_file, load_bars, resolved_bars
+from tickwise.sources.bars import invalid_lines_by_file, load_bars, resolved_bars, valid_bars
 from tickwise.sources.tables import LANDING_TABLES, read_table
 from tickwise.sources.ticks import valid_trades
 
@@ -109,6 +109,21 @@ def rollup_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_bars(minute_bars, 30)
 
 
+def repair_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the complete 30-minute bars: valid vendor bars, and missing ones rebuilt from one-minute bars.
+
+    ``source`` is ``vendor`` or ``minute``.  A rebuilt bar never replaces a
+    valid vendor bar.
+    """
+    lines = load_bars(read_table(spark, data_dir, "bar_rows"))
+    vendor = valid_bars(lines, 30).withColumn("source", F.lit("vendor"))
+    rebuilt = rollup_bars(valid_bars(lines, 1), 30).drop("minutes").withColumn("source", F.lit("minute"))
+    bar = F.struct("open", "high", "low", "close", "volume", "source")
+    repaired = (vendor.unionByName(rebuilt).groupBy("ticker", "bar_ts")
+                .agg(F.max_by(bar, F.col("source") == "vendor").alias("bar")))
+    return save_table(repaired.select("ticker", "bar_ts", "bar.*"), "repaired_bars", cluster_by=["ticker", "bar_ts"])
+
+
 def resample_ticks_to_bars(spark: SparkSession, data_dir: str, interval: int = 30) -> DataFrame:
     """OHLCV bars of all valid trades, stamped in New York time like the vendor bars."""
     trades = valid_trades(read_table(spark, data_dir, "trade_ticks"))
@@ -250,6 +265,22 @@ SELECT *, coalesce(ts IS NOT NULL AND open > 0 AND high > 0 AND low > 0 AND clos
                    AND high >= low AND high >= open AND high >= close AND low <= open AND low <= close, false) AS valid
 FROM c"""
 
+REPAIR_INTRADAY_BARS_SQL = f"""
+WITH loaded AS ({LOAD_INTRADAY_BARS_SQL}),
+best AS (
+    SELECT * FROM loaded WHERE valid
+    QUALIFY row_number() OVER (PARTITION BY ticker, interval_min, ts ORDER BY source_file DESC, line_no DESC) = 1
+),
+vendor AS (
+    SELECT ticker, ts AS bar_ts, open, high, low, close, volume, 'vendor' AS source FROM best WHERE interval_min = 30
+),
+rebuilt AS (
+    SELECT ticker, time_bucket(INTERVAL 30 MINUTE, ts) AS bar_ts, arg_min(open, ts) AS open, max(high) AS high,
+           min(low) AS low, arg_max(close, ts) AS close, CAST(sum(volume) AS BIGINT) AS volume, 'minute' AS source
+    FROM best WHERE interval_min = 1 GROUP BY 1, 2
+)
+SELECT * FROM vendor UNION ALL SELECT * FROM rebuilt ANTI JOIN vendor USING (ticker, bar_ts)"""
+
 AUDIT_LANDING_FILES_SQL = """
 WITH per_file AS (
     SELECT 'landing/' || folder || '/' || file_name AS path, count(*) AS n, count(DISTINCT line_no) AS d

@@ -73,6 +73,11 @@ def cointegration_matrices(spark: SparkSession, data_dir: str, alpha: float = 0.
         entries("pvalue", 1.0).alias("pvalues"), linked.alias("cointegrated_with"))
 
 
+def trade_pairs_out_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs chosen on the first 70% of their history, with the profit of trading them on the rest."""
+    return P.trade_out_of_sample(aligned_pairs(spark, data_dir))
+
+
 def pair_ratio_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratio of each pair and its whole-series z-score."""
     return P.ratio_zscore(aligned_pairs(spark, data_dir)).select("a", "b", "date", "ratio", "z")

@@ -76,3 +76,14 @@ def bars_at_time(bars: DataFrame, hhmm: str) -> DataFrame:
     hour, minute = (int(x) for x in hhmm.split(":"))
     ts = F.col("bar_ts")
     return bars.where((F.hour(ts) == hour) & (F.minute(ts) == minute) & (F.second(ts) == 0))
+
+
+def valid_bars(lines: DataFrame, interval_min: int) -> DataFrame:
+    """One bar per (ticker, bar_ts) of one interval from the valid lines of ``load_bars``.
+
+    A re-delivered line replaces the original only where it is valid itself.
+    """
+    best = (lines.where(F.col("valid") & (F.col("interval_min") == interval_min))
+            .groupBy("ticker", F.col("ts").alias("bar_ts"))
+            .agg(F.max_by(F.struct(*PRICE_COLUMNS, "volume"), F.struct("source_file", "line_no")).alias("bar")))
+    return best.select("ticker", "bar_ts", "bar.*")
