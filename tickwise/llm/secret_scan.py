@@ -1,9 +1,10 @@
 """Secrets in whole texts: fixed patterns, and random strings told from identifiers by Markov models.
 
 Three patterns find assigned credentials, access key ids and long hexadecimal
-strings.  Other long tokens are judged by two character models, one of random
-strings and one of ordinary identifiers: a token whose letters follow each
-other more like random ones is reported as well.
+strings.  All other long tokens, and what a pattern leaves of one, are judged by
+two character models, one of random strings and one of ordinary identifiers,
+dates and ruled lines: text whose characters follow each other more like random
+ones is reported as well.
 """
 
 from __future__ import annotations
@@ -45,6 +46,16 @@ def random_examples(n: int = 4_000, seed: int = 5) -> list[str]:
     return ["".join(rng.choice(list(kinds[i % len(kinds)]), rng.integers(20, 65))) for i in range(n)]
 
 
+def plain_examples(words: list[str]) -> list[str]:
+    """Ordinary long tokens: the words alone and joined as names, paths and constants are, dates, and ruled lines."""
+    pairs = list(zip(words[::4], words[1::4]))
+    joined = [a + sep + b.capitalize() for sep in ("", "_", "-", "/") for a, b in pairs]
+    for sep in ("_", "-", "/"):
+        joined += [a + sep + b for a, b in pairs] + [(a + sep + b).upper() for a, b in pairs]
+    dates = [f"{1900 + i % 150}-{i % 12 + 1:02}-{i % 28 + 1:02}/{i}" for i in range(3_000)]
+    return words + joined + dates + [c * 40 for c in "+/_=-"] * (len(words) // 400 + 1)
+
+
 def fit_ratios(samples: list[tuple[str, bool]]) -> np.ndarray:
     """log P(next | character) in random strings minus that in identifiers, from labelled strings."""
     logs = []
@@ -58,22 +69,35 @@ def fit_ratios(samples: list[tuple[str, bool]]) -> np.ndarray:
 
 
 def identifier_examples(documents: DataFrame, rows: int = TRAINING_ROWS) -> list[str]:
-    """Words of up to ``rows`` documents, chosen by a hash of the id, alone and joined as identifiers are.
+    """Ordinary tokens made of the words of up to ``rows`` documents, chosen by a hash of the id.
 
     Words with digits are left out, so that secrets in the texts teach nothing.
     """
     chosen = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = documents.join(F.broadcast(chosen), "doc_id").select(
         F.array_distinct(F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"\b[A-Za-z_]{3,}\b"), F.lit(0))).alias("w"))
-    words = sorted({w for row in texts.limit(2 * rows).collect() for w in row["w"] or []})
-    return words + [a + sep + b.capitalize() for sep in ("", "_", "-", "/") for a, b in zip(words[::4], words[1::4])]
+    return plain_examples(sorted({w for row in texts.limit(2 * rows).collect() for w in row["w"] or []}))
+
+
+def _uncovered(start: int, end: int, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """The parts of start..end that no span, of those in order, covers."""
+    for lo, _, hi in spans:
+        if lo >= end:
+            break
+        if lo > start:
+            yield start, lo
+        start = max(start, hi)
+    if start < end:
+        yield start, end
 
 
 def find_secrets(text: str | None, ratios: np.ndarray | None) -> list[tuple[int, int, str]]:
     """(start, kind number, end) of every secret in order, in code points.
 
     Matches of one kind do not overlap; those of different kinds may.  Random
-    strings are only added where no pattern matches.
+    strings are only added where no pattern matches.  What a pattern leaves of a
+    long token is judged by itself; under 8 characters and set off by a
+    separator, as in ``md5=``, it is a label.
     """
     if not text:
         return []
@@ -87,16 +111,18 @@ def find_secrets(text: str | None, ratios: np.ndarray | None) -> list[tuple[int,
     if b"\1" * 32 in data.translate(_IS_HEX):
         found += [(m.start(), 2, m.end()) for m in _HEX.finditer(data) if m.end() - m.start() >= 32]
     if ratios is not None and b"\1" * SHORTEST in data.translate(_IS_TOKEN):
-        base = list(found)
+        base = sorted(found)
         for m in _TOKEN.finditer(data):
-            token = m[0]
-            if not (re.search(rb"\d", token) and re.search(rb"[A-Za-z]", token)):
-                continue
-            if any(lo < m.end() and m.start() < hi for lo, _, hi in base):
-                continue
-            code = _CODE[np.frombuffer(token, dtype=np.uint8)]
-            if ratios[code[:-1], code[1:]].mean() > RATIO:
-                found.append((m.start(), 3, m.end()))
+            near = [s for s in base if s[0] < m.end() and m.start() < s[2]]
+            for start, end in _uncovered(m.start(), m.end(), near):
+                # A match that goes on without a separator lends its next character, so that a single one has a pair.
+                lo = start - (start > m.start() and data[start : start + 1].isalnum())
+                hi = end + (end < m.end() and data[end - 1 : end].isalnum())
+                if end - start < 8 and (lo, hi) == (start, end):
+                    continue
+                code = _CODE[np.frombuffer(data[lo:hi], dtype=np.uint8)]
+                if ratios[code[:-1], code[1:]].mean() > RATIO:
+                    found.append((start, 3, end))
     return sorted(found)
 
 
