@@ -50,6 +50,27 @@ def test_shap_equals_brute_force_enumeration():
     assert np.allclose(phi.sum(axis=1) + base_value(leaves), predict(leaves, x))
 
 
+def test_missing_features_contribute_nothing():
+    leaves = _tree()
+    rng = np.random.default_rng(4)
+    x = rng.uniform(0, 3, size=(40, 3))
+    x[rng.random(x.shape) < 0.4] = np.nan
+    phi = shap_values(leaves, x)
+    want = [_expectation(leaves, row, set(np.flatnonzero(~np.isnan(row)))) for row in x]
+    assert np.allclose(predict(leaves, x), want)
+    assert np.allclose(phi.sum(axis=1) + base_value(leaves), want)
+    assert not phi[np.isnan(x)].any()
+
+
+def test_every_bar_is_explained(spark, small_dir):
+    got = bars.explain_tree_model(spark, small_dir)
+    feats = bars.bar_features(bars._bars30(spark, small_dir))
+    assert feats.where("prev_ret is null").count() > 0
+    assert got.count() == feats.count() * len(bars.BAR_FEATURES)
+    missing = got.where("feature_value is null").select("shap").distinct().collect()
+    assert [r["shap"] for r in missing] == [0.0]
+
+
 def test_explain_job_adds_up(spark, small_dir):
     rows = bars.explain_tree_model(spark, small_dir).collect()
     assert rows

@@ -16,6 +16,9 @@ feature i is then, per leaf,
 
 the exact TreeSHAP result (Lundberg, Erion and Lee, 2018), evaluated
 directly because paths are short.
+
+A missing feature is unknown to the tree: o_j is z_j for it, so that it
+contributes nothing and the prediction is the expectation over both ways.
 """
 
 from __future__ import annotations
@@ -65,34 +68,36 @@ def base_value(leaves: list[Leaf]) -> float:
     return float(sum(leaf.value * math.prod(t[3] for t in leaf.tests) for leaf in leaves))
 
 
+def _path_factors(leaf: Leaf, x: np.ndarray) -> tuple[dict, dict]:
+    """o_j for every row and z_j, by the features j on the leaf's path."""
+    one, zero = {}, {}
+    for f in sorted({t[0] for t in leaf.tests}):
+        ok = np.ones(x.shape[0], dtype=bool)
+        z = 1.0
+        for tf, thr, goes_left, ratio in leaf.tests:
+            if tf == f:
+                ok &= (x[:, f] <= thr) if goes_left else (x[:, f] > thr)
+                z *= ratio
+        one[f], zero[f] = np.where(np.isnan(x[:, f]), z, ok), z
+    return one, zero
+
+
 def predict(leaves: list[Leaf], x: np.ndarray) -> np.ndarray:
+    """The tree's value for every row, expected over the features that are missing (NaN)."""
     out = np.zeros(x.shape[0])
     for leaf in leaves:
-        hit = np.ones(x.shape[0], dtype=bool)
-        for f, thr, goes_left, _ in leaf.tests:
-            hit &= (x[:, f] <= thr) if goes_left else (x[:, f] > thr)
-        out[hit] = leaf.value
+        out += leaf.value * math.prod(_path_factors(leaf, x)[0].values())
     return out
 
 
 def shap_values(leaves: list[Leaf], x: np.ndarray) -> np.ndarray:
-    """Exact path-dependent Shapley values, rows x features."""
+    """Exact path-dependent Shapley values, rows x features; 0 for missing features (NaN)."""
     n, m = x.shape
     phi = np.zeros((n, m))
     for leaf in leaves:
-        features = sorted({t[0] for t in leaf.tests})
+        one, zero = _path_factors(leaf, x)
+        features = list(one)
         p = len(features)
-        if p == 0:
-            continue
-        one, zero = {}, {}
-        for f in features:
-            ok = np.ones(n, dtype=bool)
-            z = 1.0
-            for tf, thr, goes_left, ratio in leaf.tests:
-                if tf == f:
-                    ok &= (x[:, f] <= thr) if goes_left else (x[:, f] > thr)
-                    z *= ratio
-            one[f], zero[f] = ok.astype(float), z
         for i in features:
             others = [f for f in features if f != i]
             total = np.zeros(n)
@@ -117,7 +122,10 @@ def fit_tree(df: DataFrame, features, label: str, max_depth: int = 4, seed: int
 
 def explain(df: DataFrame, keys, features, leaves: list[Leaf]) -> DataFrame:
     """One row per input row and feature: the feature's value and Shapley contribution,
-    with the model's base value and prediction for the row."""
+    with the model's base value and prediction for the row.
+
+    A missing feature has a null value and a contribution of 0.
+    """
     keys, features = list(keys), list(features)
     base = base_value(leaves)
     key_schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
@@ -139,4 +147,4 @@ def explain(df: DataFrame, keys, features, leaves: list[Leaf]) -> DataFrame:
                 parts.append(part)
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=[*keys, "feature"])
 
-    return df.dropna(subset=features).select(*keys, *features).mapInPandas(run, schema)
+    return df.select(*keys, *features).mapInPandas(run, schema)

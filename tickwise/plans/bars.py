@@ -440,8 +440,8 @@ def bar_features(bars: DataFrame) -> DataFrame:
 def explain_tree_model(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
     """Shapley contributions of each bar feature to a regression tree's forecast of the next bar's return.
 
-    The tree is fitted with Spark ML on every bar; the explanation runs over
-    every bar with complete features.
+    The tree is fitted with Spark ML on the bars with complete features and a
+    next bar; the explanation runs over every bar.
     """
     from tickwise.operators.explain import explain, fit_tree, tree_leaves
     feats = bar_features(_bars30(spark, data_dir)).cache()
