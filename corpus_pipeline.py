@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.llm.encoder import tokenizer_file
 from tickwise.llm.mixing import mixed_rows
-from tickwise.llm.near_duplicates import near_duplicates
+from tickwise.llm.near_duplicates import distinct_documents
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.quality import good_documents
 from tickwise.llm.secret_scan import without_secrets
@@ -25,9 +25,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by five-word shingles; repeated rows of a doc_id stay together."""
-    dropped = near_duplicates(docs, words=5).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of texts linked by five-word shingles, whatever their doc_ids."""
+    return distinct_documents(docs, words=5)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

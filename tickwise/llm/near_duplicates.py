@@ -213,6 +213,26 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         F.coalesce(F.col("doc_id") == found, F.lit(True)).alias("kept"))
 
 
+def distinct_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicate texts, that of the smallest doc_id.
+
+    Groups are formed by text alone, so a doc_id may be null or stand for
+    several texts.  Texts without words are only dropped where both text and
+    doc_id repeat.
+    """
+    # Numbers of rows are only the same in every later step once they are written.
+    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).select(
+        F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"))
+    wordless = F.when(~F.col("text").rlike("[^\\x20\\x09-\\x0d]"), F.col("text"))
+    ids = rows.select("_row", "doc_id", wordless.alias("wordless"))
+    kept = (found.join(ids.hint("merge"), "_row")
+            .groupBy("component", "wordless", F.when(F.col("component").isNull(), F.col("doc_id")).alias("id"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+            .select(F.col("first._row").alias("_row")))
+    return rows.join(kept.hint("merge"), "_row", "left_semi").drop("_row")
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of all documents whose two-word shingle sets agree by 80 percent."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=2)
