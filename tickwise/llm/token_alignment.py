@@ -29,7 +29,7 @@ from tickwise.llm.storage import written
 from tickwise.sources.tables import read_table
 
 #: Characters of text aligned together; a longer text is aligned alone.
-TOGETHER = 6_000_000
+TOGETHER = 3_000_000
 #: Id pairs whose counts are broadcast, a few MB; rows with rarer pairs are shuffled.
 BROADCAST_PAIRS = 1 << 17
 
