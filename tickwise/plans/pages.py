@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tickwise.functions.clock import local_wall_time
 from tickwise.functions.html import page_fields
+from tickwise.operators.mentions import company_mentions, company_names
+from tickwise.sources.listings import load_listings
 from tickwise.sources.tables import read_table
 
 
@@ -46,3 +49,27 @@ def pagination_summary(parsed: DataFrame) -> DataFrame:
 def summarize_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the pages and post titles up to the first page without a next link."""
     return pagination_summary(_parsed(spark, data_dir))
+
+
+def reported_companies(titles: DataFrame, listings: DataFrame) -> DataFrame:
+    """The listed companies that each post names, with the day on which the post was first seen.
+
+    ``titles`` has site, title, page_id and fetched_at, once per fetch.
+    ``tradable`` tells whether the company was listed on that New York day:
+    from its first date on, if known, and up to its last one if it was delisted.
+    """
+    posts = titles.where(F.trim("title") != "").groupBy("site", "title").agg(
+        F.min(F.struct("fetched_at", "page_id")).alias("first"))
+    found = company_mentions(posts, company_names(listings), ["site", "first"], "title")
+    day = F.to_date(local_wall_time("first.fetched_at"))
+    gone = F.col("delisted") & (day > F.col("last_date"))
+    tradable = F.coalesce(day >= F.col("first_date"), F.lit(True)) & ~F.coalesce(gone, F.lit(False))
+    return found.join(listings, "ticker").select(
+        "site", "title", F.col("first.page_id").alias("page_id"), F.col("first.fetched_at").alias("first_seen"),
+        "ticker", "company", tradable.alias("tradable"))
+
+
+def match_reports_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed companies named by newly published research posts, as candidates for the short strategy."""
+    titles = _parsed(spark, data_dir).select("site", "page_id", "fetched_at", F.explode("p.titles").alias("title"))
+    return reported_companies(titles, load_listings(read_table(spark, data_dir, "listing_lines")))

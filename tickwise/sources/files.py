@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.functions.columns import clean_symbol, ticker_from_file_name
+from tickwise.sources.daily import EOD_FIELDS, VOLUME_COLUMNS
 
 # Columns of a headerless vendor bar line: bar start, open, high, low, close, volume.
 BAR_LINE_SCHEMA = "bar_text string, open double, high double, low double, close double, volume bigint"
@@ -53,25 +54,30 @@ def read_listing_file(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.row_number().over(Window.orderBy("_pos")).cast("bigint").alias("line_id"), "line")
 
 
-DAILY_CSV_FIELDS = ("close", "high", "low", "open", "volume", "adjClose", "adjHigh", "adjLow", "adjOpen",
-                    "adjVolume", "divCash", "splitFactor")
-
-
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Daily price CSV files with a header, one file per ticker named ``<TICKER>.csv``.
+    """Daily price CSV files under ``path``, one per ticker and named ``<TICKER>.csv``.
 
-    Columns are read by name, so their order in the file does not matter.
+    Each file's header line tells where its fields are, so files may order
+    them differently, leave some out or have more.  An empty or missing field
+    is null, and rows without a valid date are left out.
     """
-    raw = spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(path)
-    name = F.col("_metadata.file_name")
-    cols = {c.lower(): c for c in raw.columns}
-    out = [clean_symbol(F.regexp_replace(name, r"\.[^.]*$", "")).alias("ticker"),
-           F.try_to_date(F.substring(F.col(cols.get("date", "date")), 1, 10), "yyyy-MM-dd").alias("date")]
-    for field in DAILY_CSV_FIELDS:
-        src = cols.get(field.lower())
-        target = "".join("_" + ch.lower() if ch.isupper() else ch for ch in field)
-        value = F.expr(f"try_cast(`{src}` AS double)") if src else F.lit(None).cast("double")
-        if target in ("volume", "adj_volume"):
-            value = value.cast("bigint")
-        out.append(value.alias(target))
-    return raw.select(*out)
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path).where(F.trim("value") != "")
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("name"),
+                     F.transform(F.split("value", ",", -1), lambda v: F.trim(F.replace(v, F.lit('"'), F.lit("")))).alias("values")))
+    names = F.transform("values", lambda v: F.lower(v))
+    is_header = F.array_contains(names, "date")
+    headers = lines.where(is_header).groupBy("file").agg(F.first(names).alias("names"))  # one row per ticker
+    rows = lines.where(~is_header).join(headers, "file")
+
+    def field(name: str):
+        return F.get("values", F.array_position("names", F.lit(name.lower())).cast("int") - 1)
+
+    def typed(name: str, column: str):
+        # Whole numbers may be written with a decimal point.
+        number = field(name).try_cast("double")
+        return F.coalesce(field(name).try_cast("bigint"), number.cast("bigint")) if column in VOLUME_COLUMNS else number
+
+    return rows.select(
+        clean_symbol(F.regexp_replace("name", r"\.[^.]*$", "")).alias("ticker"),
+        F.try_to_date(F.substring(field("date"), 1, 10), "yyyy-MM-dd").alias("date"),
+        *(typed(name, column).alias(column) for name, column in EOD_FIELDS)).where("date is not null")
