@@ -38,7 +38,7 @@ def test_matches_equal_comparing_every_post_with_every_company(spark, data_root)
     def words(text):
         return [w for w in re.split(r"[^a-z0-9]+", (text or "").lower()) if w]
 
-    got = {(r["title"], r["ticker"]) for r in match_reports_to_listings(spark, data_root).collect()}
+    got = {(r["title"], r["ticker"]) for r in match_reports_to_listings(spark, data_dir).collect()}
     listings = load_listings(read_table(spark, data_dir, "listing_lines")).where(F.col("company").isNotNull())
     names = {}
     for r in listings.collect():
@@ -47,6 +47,6 @@ def test_matches_equal_comparing_every_post_with_every_company(spark, data_root)
             name.pop()
         if set(name) - set(LEGAL_WORDS):
             names[r["ticker"]] = f" {' '.join(name)} "
-    want = {(r["title"], t) for r in extract_post_titles(spark, data_root).collect() for t, name in names.items()
+    want = {(r["title"], t) for r in extract_post_titles(spark, data_dir).collect() for t, name in names.items()
             if name in f" {' '.join(words(r['title']))} "}
     assert got == want and got
