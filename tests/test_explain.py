@@ -50,6 +50,25 @@ def test_shap_equals_brute_force_enumeration():
     assert np.allclose(phi.sum(axis=1) + base_value(leaves), predict(leaves, x))
 
 
+def test_long_paths_of_several_trees_equal_brute_force():
+    rng = np.random.default_rng(8)
+    leaves = []
+    for _ in range(6):
+        path = [(int(f), float(rng.uniform(0, 3)), bool(rng.integers(2)), float(rng.uniform(0.1, 0.9)))
+                for f in rng.integers(0, 7, rng.integers(1, 10))]
+        leaves.append(Leaf(float(rng.normal()), tuple(path)))
+    leaves.append(Leaf(0.5, ()))
+    x = rng.uniform(0, 3, size=(4, 7))
+    phi = shap_values(leaves, x)
+    for r, i in itertools.product(range(4), range(7)):
+        want = 0.0
+        for size in range(7):
+            for s in itertools.combinations([j for j in range(7) if j != i], size):
+                w = math.factorial(size) * math.factorial(6 - size) / math.factorial(7)
+                want += w * (_expectation(leaves, x[r], {*s, i}) - _expectation(leaves, x[r], set(s)))
+        assert abs(phi[r, i] - want) < 1e-12
+
+
 def test_missing_features_contribute_nothing():
     leaves = _tree()
     rng = np.random.default_rng(4)

@@ -1,36 +1,37 @@
-"""Shapley-value explanations of a Spark ML regression tree, computed over a whole table.
+"""Shapley-value explanations of Spark ML regression trees and their ensembles, computed over a whole table.
 
-The fitted tree (at most 2^depth leaves) is read from the model once and
-shipped to the tasks inside the function closure; ``mapInPandas`` explains
-each Arrow batch of rows with vectorised NumPy.
+The fitted trees are read from the model once and shipped to the tasks inside
+the function closure; ``mapInPandas`` explains each Arrow batch of rows with
+vectorised NumPy.
 
-For a single tree, the path-dependent expectation E[f(x) | x_S] splits
-into a sum over leaves.  For a leaf with value v whose path tests the set P
-of features, feature j contributes a factor o_j(x) (1 when x satisfies
-every test on j along the path, else 0) if j is in S, and z_j (the share of
-training rows that follow those tests) otherwise.  The Shapley value of
-feature i is then, per leaf,
+The path-dependent expectation E[f(x) | x_S] splits into a sum over the
+leaves of all trees.  For a leaf with value v whose path tests the set P of
+features, feature j contributes a factor o_j(x) (1 when x satisfies every test
+on j along the path, else 0) if j is in S, and z_j (the share of training rows
+that follow those tests) otherwise.  The weights of the Shapley value are
+those of a Beta integral, so that of feature i is, per leaf,
 
-    v * sum over S in P \\ {i} of |S|! (|P| - |S| - 1)! / |P|!
-        * prod_{j in S} o_j * prod_{j in P \\ S \\ {i}} z_j * (o_i - z_i),
+    v * (o_i - z_i) * integral over t from 0 to 1
+        of the product over the other j in P of ((1 - t) z_j + t o_j).
 
-the exact TreeSHAP result (Lundberg, Erion and Lee, 2018), evaluated
-directly because paths are short.
+The integrand is a polynomial, for which Gauss-Legendre quadrature is exact.
+This gives the TreeSHAP values (Lundberg, Erion and Lee, 2018) in a time that
+grows with the square of a path's features, not with the number of their subsets.
 
-A missing feature is unknown to the tree: o_j is z_j for it, so that it
+A missing feature is unknown to the trees: o_j is z_j for it, so that it
 contributes nothing and the prediction is the expectation over both ways.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
 
@@ -64,6 +65,15 @@ def tree_leaves(model: DecisionTreeRegressionModel) -> list[Leaf]:
     return leaves
 
 
+def model_leaves(model) -> list[Leaf]:
+    """The leaves of a regression tree, or those of all trees of a forest or boosted model, scaled by tree weight."""
+    if isinstance(model, DecisionTreeRegressionModel):
+        return tree_leaves(model)
+    share = 1 / model.getNumTrees if isinstance(model, RandomForestRegressionModel) else 1
+    return [Leaf(leaf.value * weight * share, leaf.tests)
+            for tree, weight in zip(model.trees, model.treeWeights) for leaf in tree_leaves(tree)]
+
+
 def base_value(leaves: list[Leaf]) -> float:
     return float(sum(leaf.value * math.prod(t[3] for t in leaf.tests) for leaf in leaves))
 
@@ -92,23 +102,18 @@ def predict(leaves: list[Leaf], x: np.ndarray) -> np.ndarray:
 
 def shap_values(leaves: list[Leaf], x: np.ndarray) -> np.ndarray:
     """Exact path-dependent Shapley values, rows x features; 0 for missing features (NaN)."""
-    n, m = x.shape
-    phi = np.zeros((n, m))
+    phi = np.zeros(x.shape)
     for leaf in leaves:
         one, zero = _path_factors(leaf, x)
-        features = list(one)
-        p = len(features)
-        for i in features:
-            others = [f for f in features if f != i]
-            total = np.zeros(n)
-            for size in range(len(others) + 1):
-                weight = math.factorial(size) * math.factorial(p - size - 1) / math.factorial(p)
-                for subset in itertools.combinations(others, size):
-                    term = np.full(n, weight)
-                    for f in others:
-                        term = term * (one[f] if f in subset else zero[f])
-                    total += term
-            phi[:, i] += leaf.value * total * (one[i] - zero[i])
+        if not one:
+            continue
+        places, weights = np.polynomial.legendre.leggauss(len(one) // 2 + 1)
+        t = (places[:, None] + 1) / 2
+        factors = [(1 - t) * zero[f] + t * one[f] for f in one]
+        below = list(accumulate(factors[:-1], np.multiply, initial=np.ones_like(t)))
+        above = list(accumulate(factors[:0:-1], np.multiply, initial=np.ones_like(t)))[::-1]
+        for f, lower, upper in zip(one, below, above):
+            phi[:, f] += leaf.value * (one[f] - zero[f]) * (weights / 2 @ np.broadcast_to(lower * upper, (len(t), len(x))))
     return phi
 
 
@@ -148,3 +153,19 @@ def explain(df: DataFrame, keys, features, leaves: list[Leaf]) -> DataFrame:
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=[*keys, "feature"])
 
     return df.select(*keys, *features).mapInPandas(run, schema)
+
+
+def with_parts(df: DataFrame, features, leaves: list[Leaf]) -> DataFrame:
+    """``df`` with the model's forecast, its base value and each feature's contribution as ``<feature>_part``."""
+    features = list(features)
+    base = base_value(leaves)
+    names = ["forecast", "base", *(f"{f}_part" for f in features)]
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            values = np.column_stack([predict(leaves, x), np.full(len(x), base), shap_values(leaves, x)])
+            yield pd.concat([pdf, pd.DataFrame(values, columns=names, index=pdf.index)], axis=1)
+
+    types = ", ".join(f"{c} {t}" for c, t in [*df.dtypes, *((n, "double") for n in names)])
+    return df.mapInPandas(run, types)

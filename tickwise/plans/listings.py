@@ -24,12 +24,13 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_universe(dates: DataFrame, listings: DataFrame) -> DataFrame:
     """Tickers listed on each date, delisted ones included, to avoid survivorship bias.
 
-    The date list is bounded by the trading calendar and broadcast into a
-    range join against the listings.
+    A listing meets only the dates of its own years, so the join has an equal
+    key.  The date list is bounded by the trading calendar and broadcast.
     """
-    d = F.broadcast(dates)
-    return (listings.join(d, (d.date >= listings.first_date) & (d.date <= listings.last_date))
-            .select("date", "ticker", "delisted"))
+    years = F.sequence(F.year("first_date"), F.year("last_date"))
+    spans = listings.where("first_date <= last_date").withColumn("year", F.explode(years))
+    return (spans.join(F.broadcast(dates.withColumn("year", F.year("date"))), "year")
+            .where(F.col("date").between(F.col("first_date"), F.col("last_date"))).select("date", "ticker", "delisted"))
 
 
 def listed_universe_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
