@@ -221,16 +221,19 @@ def distinct_documents(documents: DataFrame, words: int = 5, percent: int = 80)
     doc_id repeat.
     """
     # Numbers of rows are only the same in every later step once they are written.
-    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).select(
-        F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"))
+    number = "_row"
+    while number in map(str.lower, documents.columns):
+        number += "_"
+    rows = written(documents.withColumn(number, F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), words, percent).select(
+        F.col("doc_id").alias(number), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"))
     wordless = F.when(~F.col("text").rlike("[^\\x20\\x09-\\x0d]"), F.col("text"))
-    ids = rows.select("_row", "doc_id", wordless.alias("wordless"))
-    kept = (found.join(ids.hint("merge"), "_row")
+    ids = rows.select(number, "doc_id", wordless.alias("wordless"))
+    kept = (found.join(ids.hint("merge"), number)
             .groupBy("component", "wordless", F.when(F.col("component").isNull(), F.col("doc_id")).alias("id"))
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-            .select(F.col("first._row").alias("_row")))
-    return rows.join(kept.hint("merge"), "_row", "left_semi").drop("_row")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number)).alias("first"))
+            .select(F.col("first")[number].alias(number)))
+    return rows.join(kept.hint("merge"), number, "left_semi").drop(number)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,6 @@ COMMON_WORDS = ("a an and are as at be by for from in is it of on or that the th
                 "au avec ce dans de du elle en est et il la le les pas pour que qui sur un une "
                 "con del el las los no para por se su una y").split()
 CHAIN = 3
-#: Length partitions that sets of some likeness are apart at most; beyond it is under 1/32.
-PARTITIONS_APART = 5
 _IDS_PER_CHUNK_BITS, _CHUNKS_PER_BLOCK_BITS = 6, 12
 
 
@@ -46,16 +44,10 @@ def fingerprint(found: Column) -> Column:
         F.hex(s.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
-def length_partition(found: Column) -> Column:
-    """Partition of a set by the power of two of its length."""
-    return F.floor(F.log2(F.size(found))).cast("int")
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two sets; 0 without intersecting them if their lengths rule out 1/32."""
+    """Jaccard similarity of two sets."""
     shared = F.size(F.array_intersect(a, b))
-    apart = F.abs(length_partition(a) - length_partition(b))
-    return F.when(apart > PARTITIONS_APART, 0.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
+    return shared / (F.size(a) + F.size(b) - shared)
 
 
 def _heads_of_next_chunk(rows: DataFrame) -> DataFrame:
