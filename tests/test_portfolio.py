@@ -1,9 +1,11 @@
+import datetime
 import itertools
 
 import numpy as np
 import pytest
 
 from tickwise.functions import hierarchy as H
+from tickwise.operators import portfolio as operators
 from tickwise.plans import portfolio
 from tests.compare import assert_same_rows
 
@@ -139,3 +141,32 @@ def test_linkage_and_leaf_order_of_many_members():
     order = H.optimal_leaf_order(dist, steps)
     assert sorted(order) == list(range(400))
     assert order[0] < order[-1]
+
+
+@pytest.mark.parametrize("block", [3, 1_000])
+def test_linkage_by_blocks_equals_repeated_search(spark, monkeypatch, block):
+    """Made-up returns with equal, constant and opposite members; every step searches all cluster pairs anew."""
+    monkeypatch.setattr(operators, "BLOCK_MEMBERS", block)
+    rng = np.random.default_rng(8)
+    returns = {}
+    for p, n in (("one", 1), ("two", 2), ("many", 14)):
+        x = rng.integers(-2, 3, size=(12, n)) / 64
+        if n > 9:
+            x[:, 3], x[:, 9], x[:, 5], x[:, 11] = x[:, 1], -x[:, 1], 0.5, 0.25
+        returns[p] = x
+    rows = [(p, f"T{i:02}", datetime.date(2020 + d % 3, 1, 1 + d), float(v))
+            for p, x in returns.items() for (d, i), v in np.ndenumerate(x)]
+    moments = operators.pair_moments(spark.createDataFrame(rows, "portfolio string, ticker string, date date, ret double")).toPandas()
+    got = operators.linkage_tree(spark.createDataFrame(moments)).toPandas().sort_values(["portfolio", "step"])
+    assert len(moments) == 1 + 4 + 14 * 14 and set(got["portfolio"]) == {"two", "many"}
+    for p, steps in got.groupby("portfolio"):
+        apart = {(r.i, r.j): 1.0 if np.isnan(r.distance) else r.distance for r in moments[moments["portfolio"] == p].itertuples()}
+        clusters, want = {i: [i] for i in range(returns[p].shape[1])}, []
+        while len(clusters) > 1:
+            near = {(a, b): min(apart[i, j] for i in clusters[a] for j in clusters[b])
+                    for a, b in itertools.combinations(sorted(clusters), 2)}
+            pair = min(k for k, d in near.items() if d <= min(near.values()) + 1e-12)
+            joined = clusters.pop(pair[0]) + clusters.pop(pair[1])
+            want.append((*pair, near[pair], len(joined)))
+            clusters[returns[p].shape[1] + len(want) - 1] = joined
+        assert list(steps[["left", "right", "distance", "size"]].itertuples(index=False, name=None)) == want
