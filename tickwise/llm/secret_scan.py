@@ -30,8 +30,8 @@ _WORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 SHORTEST, RATIO = 20, 1.2
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _TOKEN = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
-#: Documents whose words teach the model of identifiers.
-TRAINING_ROWS = 2_000
+#: Words that the counts of all words are scaled to, so that unseen pairs, dates and ruled lines weigh the same in any table.
+WORDS_COUNTED = 100_000
 
 _IS_HEX = bytes(1 if chr(i) in "0123456789abcdef" else 0 for i in range(256))
 _IS_TOKEN = bytes(1 if chr(i) in _ALPHABET else 0 for i in range(256))
@@ -46,37 +46,55 @@ def random_examples(n: int = 4_000, seed: int = 5) -> list[str]:
     return ["".join(rng.choice(list(kinds[i % len(kinds)]), rng.integers(20, 65))) for i in range(n)]
 
 
-def plain_examples(words: list[str]) -> list[str]:
-    """Ordinary long tokens: the words alone and joined as names, paths and constants are, dates, and ruled lines."""
-    pairs = list(zip(words[::4], words[1::4]))
-    joined = [a + sep + b.capitalize() for sep in ("", "_", "-", "/") for a, b in pairs]
-    for sep in ("_", "-", "/"):
-        joined += [a + sep + b for a, b in pairs] + [(a + sep + b).upper() for a, b in pairs]
+def plain_examples() -> list[str]:
+    """Made-up dates and ruled lines."""
     dates = [f"{1900 + i % 150}-{i % 12 + 1:02}-{i % 28 + 1:02}/{i}" for i in range(3_000)]
-    return words + joined + dates + [c * 40 for c in "+/_=-"] * (len(words) // 400 + 1)
+    return dates + [c * 40 for c in "+/_=-"] * (WORDS_COUNTED // 400)
 
 
-def fit_ratios(samples: list[tuple[str, bool]]) -> np.ndarray:
-    """log P(next | character) in random strings minus that in identifiers, from labelled strings."""
-    logs = []
-    for wanted in (True, False):
-        count = np.ones((len(_ALPHABET) + 1,) * 2)
-        text = "\n".join(s for s, is_random in samples if is_random == wanted)
-        code = _CODE[np.frombuffer(text.encode("ascii", "replace"), dtype=np.uint8)]
-        np.add.at(count, (code[:-1], code[1:]), 1)
-        logs.append(np.log(count / count.sum(axis=1, keepdims=True)))
-    return logs[0] - logs[1]
+def identifiers(word: str) -> list[str]:
+    """A word four times alone, and joined to itself as names, paths and constants are."""
+    joined = [word + sep + word.capitalize() for sep in ("", "_", "-", "/")]
+    plain = [word + sep + word for sep in ("_", "-", "/")]
+    return [word] * 4 + joined + plain + [p.upper() for p in plain]
+
 
+def _pair_counts(examples: list[str]) -> np.ndarray:
+    """How often each character follows each other one."""
+    code = _CODE[np.frombuffer("\n".join(examples).encode("ascii", "replace"), dtype=np.uint8)]
+    kinds = len(_ALPHABET) + 1
+    return np.bincount(code[:-1] * kinds + code[1:], minlength=kinds * kinds).reshape(kinds, kinds)
 
-def identifier_examples(documents: DataFrame, rows: int = TRAINING_ROWS) -> list[str]:
-    """Ordinary tokens made of the words of up to ``rows`` documents, chosen by a hash of the id.
 
-    Words with digits are left out, so that secrets in the texts teach nothing.
+def identifier_pairs(documents: DataFrame) -> np.ndarray:
+    """Counts of character pairs in identifiers made of every different word of all documents.
+
+    Words with digits are left out, so that secrets in the texts teach little.
+    Only the sum of each pair leaves Spark, at most 68 times 68 numbers.
     """
-    chosen = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = documents.join(F.broadcast(chosen), "doc_id").select(
-        F.array_distinct(F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"\b[A-Za-z_]{3,}\b"), F.lit(0))).alias("w"))
-    return plain_examples(sorted({w for row in texts.limit(2 * rows).collect() for w in row["w"] or []}))
+    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        F.col("text").cast("string"), F.lit(r"\b[A-Za-z_]{3,}\b"), F.lit(0)))).alias("word")).distinct()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _pair_counts([e for word in batch.column("word").to_pylist() for e in identifiers(word)]).ravel()
+            pairs = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(pairs, -1)), pa.array(np.append(found[pairs], batch.num_rows))],
+                                             ["pair", "n"])
+    sums = dict(words.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect())
+    n_words = sums.pop(-1, 0)
+    kinds = len(_ALPHABET) + 1
+    total = np.zeros(kinds * kinds)
+    total[list(sums)] = list(sums.values())
+    return total.reshape(kinds, kinds) * WORDS_COUNTED / max(1, 4 * n_words)
+
+
+def fit_ratios(documents: DataFrame) -> np.ndarray:
+    """log P(next | character) in random strings minus that in the identifiers, dates and ruled lines of texts."""
+    logs = []
+    for count in (_pair_counts(random_examples()), _pair_counts(plain_examples()) + identifier_pairs(documents)):
+        logs.append(np.log((count + 1) / (count + 1).sum(axis=1, keepdims=True)))
+    return logs[0] - logs[1]
 
 
 def _uncovered(start: int, end: int, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
@@ -130,16 +148,12 @@ def _joined(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def _fitted(documents: DataFrame) -> np.ndarray:
-    return fit_ratios([(s, True) for s in random_examples()] + [(s, False) for s in identifier_examples(documents)])
-
-
 def scan_secrets(documents: DataFrame) -> DataFrame:
     """Counts and places of the secrets in every whole text; none in null and empty ones.
 
     ``base_sha256`` covers the matches of the three patterns, ``spans`` all.
     """
-    ratios = _fitted(documents)
+    ratios = fit_ratios(documents)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +184,7 @@ def redact(text: str | None, ratios: np.ndarray | None) -> str | None:
 
 def without_secrets(documents: DataFrame) -> DataFrame:
     """All rows in their own columns, secrets in ``text`` replaced and ``n_chars``, if there, counted again."""
-    ratios = _fitted(documents)
+    ratios = fit_ratios(documents)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
