@@ -15,22 +15,25 @@ from tickwise.llm.near_duplicates import distinct_documents
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.quality import good_documents
 from tickwise.llm.secret_scan import without_secrets
-from tickwise.llm.storage import written
+from tickwise.llm.storage import limit_batches, written
 from tickwise.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model predicts to be good."""
+    limit_batches(spark)
     return good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of texts linked by five-word shingles, whatever their doc_ids."""
+    limit_batches(spark)
     return distinct_documents(docs, words=5)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the secrets in their texts."""
+    limit_batches(spark)
     return without_secrets(docs)
 
 
@@ -41,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places of all documents' tokens in sequences of 1,024."""
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

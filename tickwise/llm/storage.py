@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.session import checkpoint_root
 
+#: Bytes of rows that a Python worker is handed at a time.
+BATCH_BYTES = 4 << 20
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path, not yet made, under the folder named by ``spark.checkpoint.dir``."""
@@ -24,3 +27,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """From now on Python workers take whole texts a few MB at a time.
+
+    By default a batch has 10,000 rows of any length, and an executor holds it
+    several times: as Arrow buffers on both sides and as strings.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
