@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tickwise.operators.sectors import cluster_points
 from tickwise.plans import bars
 from tests.compare import assert_same_rows
 
@@ -73,3 +74,10 @@ def test_transpose_panel_small(spark):
                                "ticker string, date string, ret double")
     out = {r["date"]: (r["d1"], r["d2"]) for r in transpose_panel(df, "ticker", "ret", "date", ["d1", "d2"]).collect()}
     assert out == {"A": ("1.0", ""), "B": ("2.03.0", "")}
+
+
+def test_points_are_gathered_for_clustering(spark):
+    points = spark.range(60).selectExpr("cast(id as string) ticker", "id % 3 * 10.0D pc1", "id * 0.01D pc2").repartition(40)
+    labels = cluster_points(points, 3, "bisecting")
+    assert labels.rdd.getNumPartitions() == 1
+    assert labels.count() == 60 and labels.select("label").distinct().count() == 3
