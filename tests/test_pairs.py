@@ -1,3 +1,4 @@
+import datetime
 import math
 
 import numpy as np
@@ -187,3 +188,31 @@ def test_out_of_sample_trading_learns_from_the_first_part_alone(spark, small_dir
     changed = P.trade_out_of_sample(spark.createDataFrame(aligned), alpha=0.5).toPandas().set_index(["a", "b"])
     learned = ["pvalue", "chosen", "length", "train_profit"]
     assert changed.loc[found.index, learned].equals(found[learned])
+
+
+def test_cointegration_of_many_pairs_equals_one_by_one(spark, monkeypatch):
+    """Made-up random walks with gaps, a constant one, a copy and a short one, in one block and in several."""
+    rng = np.random.default_rng(4)
+    walks = 50 + np.cumsum(rng.normal(size=(8, 90)), axis=1)
+    walks[1] = 2 * walks[0] + rng.normal(size=90)
+    walks[2] = 7.0
+    known = rng.random((8, 90)) > 0.05
+    known[3, 9:] = False
+    start = datetime.date(2022, 1, 1)
+    rows = [(f"T{i}", start + datetime.timedelta(days=d), float(walks[i, d]) if known[i, d] else None)
+            for i in range(8) for d in range(90)]
+    closes = spark.createDataFrame(rows, "ticker string, date date, close double")
+    pairs = spark.createDataFrame([(f"T{i}", f"T{j}") for i in range(8) for j in range(i + 1, 9)], "a string, b string")
+    for size in (500, 3):
+        monkeypatch.setattr(P, "BLOCK_TICKERS", size)
+        got = {(r.a, r.b): r for r in P.cointegration(pairs, closes).collect()}
+        assert len(got) == 28
+        for (a, b), r in got.items():
+            i, j = int(a[1]), int(b[1])
+            both = known[i] & known[j]
+            lags, score, pvalue = P.engle_granger(walks[i][both], walks[j][both])
+            assert (r.n, r.lags) == (both.sum(), lags)
+            if score is None:
+                assert r.score is None and r.pvalue is None
+            else:
+                assert [r.score, r.pvalue] == pytest.approx([score, pvalue], rel=1e-6)
