@@ -141,8 +141,8 @@ def entropic_value_at_risk(x: np.ndarray, alpha: float = ALPHA) -> float:
     """EVaR of a sample: inf over z > 0 of z ln(mean(exp(-x / z)) / alpha).
 
     The objective is convex in z.  As z falls to 0 it tends to max(-x), so
-    that limit bounds the answer.  A log-spaced scan brackets the minimum and
-    a golden-section search refines it; sums use log-sum-exp.
+    that limit bounds the answer.  A log-spaced scan, first in wide steps, brackets
+    the minimum and a golden-section search refines it; sums use log-sum-exp.
     """
     x = np.asarray(x, dtype=float)
     x = x[~np.isnan(x)]
@@ -161,13 +161,15 @@ def entropic_value_at_risk(x: np.ndarray, alpha: float = ALPHA) -> float:
 
     scale = max(float(np.abs(x).max()), 1e-12)
     grid = np.linspace(np.log(scale) - 12, np.log(scale) + 12, 241)
+    near = 12 * int(np.argmin([objective(g) for g in grid[::12]]))
+    grid = grid[max(near - 12, 0):near + 13]
     values = np.array([objective(g) for g in grid])
     b = int(np.argmin(values))
     lo, hi = grid[max(b - 1, 0)], grid[min(b + 1, grid.size - 1)]
     ratio = (np.sqrt(5) - 1) / 2
     c, d = hi - ratio * (hi - lo), lo + ratio * (hi - lo)
     fc, fd = objective(c), objective(d)
-    for _ in range(100):
+    for _ in range(45):
         if fc < fd:
             hi, d, fd = d, c, fc
             c = hi - ratio * (hi - lo)
@@ -213,32 +215,83 @@ def entropic_measures(returns: DataFrame, key="ticker", order="date", value="ret
             .groupBy(key).applyInPandas(per_series, schema))
 
 
-#: The columns of each family of measures that hold a risk; 27 in all.
-RISK_FAMILIES = {
-    dispersion_measures: ("vol", "mv", "mad", "gmd", "rg"),
-    downside_measures: ("msv", "flpm", "slpm", "wr"),
-    tail_measures: ("var", "cvar", "tg", "cvrg", "tgrg"),
-    drawdown_measures: ("mdd", "add", "dar", "cdar", "uci", "mdd_rel", "add_rel", "dar_rel", "cdar_rel", "uci_rel"),
-    entropic_measures: ("evar", "edar", "edar_rel"),
-}
+def _tail_mean(losses: np.ndarray, alpha: float = ALPHA) -> tuple[float, float]:
+    """The k-th largest loss, and that plus the mean excess over it."""
+    at_risk = np.sort(losses)[-int(np.ceil(alpha * losses.size))]
+    return at_risk, at_risk + np.maximum(losses - at_risk, 0).sum() / (alpha * losses.size)
+
+
+def _tail_gini(r: np.ndarray, alpha: float = ALPHA) -> float:
+    left = np.maximum(alpha - np.arange(r.size + 1) / r.size, 0) ** 2
+    return -(left[:-1] - left[1:]) @ np.sort(r) / alpha**2
+
+
+def _from_mean(r: np.ndarray) -> np.ndarray:
+    """Exactly 0 for a constant series, whose mean may differ from it in the last digits."""
+    r = r - r[0]
+    return r - r.mean()
+
 
+def _lost(r: np.ndarray) -> np.ndarray:
+    """Compounded drawdowns; a return of -100% or below loses everything."""
+    return _drawdown_series(np.maximum(r, -1))[1]
 
-def risk_by_measure(returns: DataFrame, keys) -> DataFrame:
-    """(keys..., measure, risk) of every series of (keys..., date, ret) rows.
 
-    Where ``measure`` is one of the keys, a series gets only the measure that
-    it names.
+def _sample_mean(x: np.ndarray) -> float:
+    return x.sum() / (x.size - 1) if x.size > 1 else np.nan
+
+
+def _mean_difference(r: np.ndarray) -> float:
+    t = r.size
+    return 2 * (2 * np.arange(1, t + 1) - t - 1) @ np.sort(r) / (t * (t - 1)) if t > 1 else np.nan
+
+
+#: The risk of one date-ordered series of returns under each measure, as defined above.
+MEASURES = {
+    "vol": lambda r: np.sqrt(_sample_mean(_from_mean(r) ** 2)),
+    "mv": lambda r: _sample_mean(_from_mean(r) ** 2),
+    "mad": lambda r: np.abs(_from_mean(r)).mean(),
+    "gmd": _mean_difference,
+    "rg": np.ptp,
+    "msv": lambda r: np.sqrt(_sample_mean(np.minimum(_from_mean(r), 0) ** 2)),
+    "flpm": lambda r: np.maximum(-r, 0).mean(),
+    "slpm": lambda r: np.sqrt(_sample_mean(np.maximum(-r, 0) ** 2)),
+    "wr": lambda r: -r.min(),
+    "var": lambda r: _tail_mean(-r)[0],
+    "cvar": lambda r: _tail_mean(-r)[1],
+    "tg": _tail_gini,
+    "cvrg": lambda r: _tail_mean(-r)[1] + _tail_mean(r)[1],
+    "tgrg": lambda r: _tail_gini(r) + _tail_gini(-r),
+    "evar": entropic_value_at_risk,
+    "edar": lambda r: entropic_value_at_risk(-_drawdown_series(r)[0]),
+    "edar_rel": lambda r: entropic_value_at_risk(-_drawdown_series(r)[1]),
+}
+for _suffix, _drawdowns in (("", lambda r: _drawdown_series(r)[0]), ("_rel", _lost)):
+    MEASURES |= {
+        f"mdd{_suffix}": lambda r, d=_drawdowns: d(r).max(),
+        f"add{_suffix}": lambda r, d=_drawdowns: d(r).mean(),
+        f"dar{_suffix}": lambda r, d=_drawdowns: _tail_mean(d(r))[0],
+        f"cdar{_suffix}": lambda r, d=_drawdowns: _tail_mean(d(r))[1],
+        f"uci{_suffix}": lambda r, d=_drawdowns: np.sqrt((d(r) ** 2).mean()),
+    }
+
+
+def _series_risks(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
+    risks = []
+    for measure, risk in MEASURES.items():
+        r = pdf["ret" if "ret" in pdf else measure].to_numpy(dtype=float)
+        r = r[~np.isnan(r)]
+        risks.append(float(risk(r)) if r.size else np.nan)
+    return pd.DataFrame({**{k: pdf[k].iloc[0] for k in keys}, "measure": list(MEASURES), "risk": risks})
+
+
+def risk_by_measure(returns: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., measure, risk) of every series of (keys..., date, ret) rows, for all 27 measures.
+
+    Instead of ``ret`` there may be a column of returns for each measure,
+    named after it.  A series is one group, with a row per trading day.
     """
-    named = "measure" in keys
-    name = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias("series")
-    found = None
-    for family, columns in RISK_FAMILIES.items():
-        rows = returns.where(F.col("measure").isin(*columns)) if named else returns
-        risks = (family(rows.select(name, "date", "ret"), key="series")
-                 .select("series", *[F.col(c).cast("double") for c in columns])
-                 .unpivot("series", list(columns), "risk_measure", "risk"))
-        found = risks if found is None else found.union(risks)
-    found = found.select(F.from_json("series", returns.select(*keys).schema).alias("key"), "risk_measure", "risk")
-    if named:
-        return found.where("key.measure = risk_measure").select("key.*", "risk")
-    return found.select("key.*", F.col("risk_measure").alias("measure"), "risk")
+    types = dict(returns.dtypes)
+    schema = ", ".join(f"{k} {types[k]}" for k in keys) + ", measure string, risk double"
+    return returns.groupBy(*keys).applyInPandas(lambda pdf: _series_risks(pdf, keys), schema)
