nearest_embeddings: let queries visit a search page together

Symptom: The exact top-k search over embeddings (nearest_embeddings) spent nearly all its time in Python, far more than the inner products need.
Evidence: Each query took one page of a tree at a time, so 855 queries against 64 pages made about 4,100 small visits, and each visit sorted every point of the page again.
Fix: Queries take twice as many pages each time, those that want the same page visit it together, and only points that beat a query's present matches are sorted. Pages are still ruled out by the same distances, and the results are the same.
Effect: at 0.6 GB of input CPU 304 -> 211 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 14882 -> 3719 s, shuffle 7.10 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 178 -> 40 s, peak JVM execution memory of a task 413 -> 413 MB; with hot keys, at 0.6 GB of input CPU 221 -> 208 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -5,8 +5,10 @@ larger inner product: one more component fills each vector up to the length
 of its tree's longest.  A tree has routers, pages below them, and points in
 pages; pages keep their covering radius and their distance to the router,
 points their distance to the page's centre.  A query visits pages from the
-most to the least promising and stops when no page can hold a better score.
-Stored distances rule out pages and points before anything is computed.
+most to the least promising, twice as many each time, and stops when no page
+can hold a better score.  Queries that want a page at the same time visit it
+together.  Stored distances rule out pages and points before anything is
+computed.
 
 Vectors are dealt to trees of bounded size at random, so equal or clustered
 vectors load no tree more than others, and queries come in blocks of bounded
@@ -74,23 +76,26 @@ class MetricTree:
         to_router = np.linalg.norm(lifted[:, None] - self.routers, axis=2)[:, self.parent]
         bound = self._most(square[:, None], np.abs(to_router - self.to_parent) - self.radius)
         exact = np.zeros((n, pages), dtype=bool)  # whether the bound uses the page's own centre
-        live = np.arange(n)
+        live, width = np.arange(n), 1
         while len(live):
-            page = bound[live].argmax(axis=1)
-            good = bound[live, page] >= score[live, -1]
-            live, page = live[good], page[good]
-            for p in np.unique(page):
-                mine = live[page == p]
+            ranked = np.argsort(-bound[live], axis=1)
+            wanted, other = ranked[:, :width], np.full(n, -np.inf)
+            if width < pages:
+                other[live] = bound[live, ranked[:, width]]  # the best bound among pages not wanted yet
+            for p in np.unique(wanted):
+                mine = live[(wanted == p).any(axis=1)]
+                mine = mine[(bound[mine, p] >= score[mine, -1]) & np.isfinite(bound[mine, p])]
                 distance = np.linalg.norm(lifted[mine] - self.centres[p], axis=1)
                 fresh = ~exact[mine, p]
                 exact[mine, p] = True
                 bound[mine, p] = np.minimum(bound[mine, p], self._most(square[mine], distance - self.radius[p]))
-                visit = ~fresh | (bound[mine, p] >= bound[mine].max(axis=1))
+                visit = ~fresh | (bound[mine, p] >= other[mine])
                 mine, distance = mine[visit], distance[visit]
                 if len(mine):
                     self._visit(p, mine, distance, square, queries, query_ids, score, found)
                     bound[mine, p] = -np.inf
-            live = live[np.isfinite(bound[live].max(axis=1))]
+            left = bound[live].max(axis=1)
+            live, width = live[np.isfinite(left) & (left >= score[live, -1])], min(2 * width, pages)
         return score, found
 
     def _visit(self, p, mine, distance, square, queries, query_ids, score, found):
@@ -99,12 +104,19 @@ class MetricTree:
         may = self._most(square[mine, None], np.abs(distance[:, None] - self.to_centre[rows])) >= score[mine, -1:]
         some = np.flatnonzero(may.any(axis=0))
         new = queries[mine] @ self.vectors[rows][some].T
-        ids = np.broadcast_to(self.ids[rows][some], new.shape)
-        new = np.where(ids == query_ids[mine, None], -np.inf, new)
-        all_scores, all_ids = np.hstack([score[mine], new]), np.hstack([found[mine], ids])
-        best = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
-        score[mine] = np.take_along_axis(all_scores, best, axis=1)
-        found[mine] = np.take_along_axis(all_ids, best, axis=1)
+        ids = self.ids[rows][some]
+        new[ids == query_ids[mine, None]] = -np.inf
+        better = (new > score[mine, -1:]) | (new == score[mine, -1:]) & (ids < found[mine, -1:])
+        changed = np.flatnonzero(better.any(axis=1))
+        mine, new, better = mine[changed], new[changed], better[changed]
+        # The better points are sorted among those each query had, and the first k stay.
+        row, point = np.nonzero(better)
+        owner = np.concatenate([np.repeat(np.arange(len(mine)), k), row])
+        all_scores = np.concatenate([score[mine].ravel(), new[better]])
+        all_ids = np.concatenate([found[mine].ravel(), ids[point]])
+        order = np.lexsort((all_ids, -all_scores, owner))
+        best = order[np.searchsorted(owner[order], np.arange(len(mine)))[:, None] + np.arange(k)]
+        score[mine], found[mine] = all_scores[best], all_ids[best]
 
 
 def quantized(vectors: DataFrame, scale: int = 64) -> DataFrame:
