@@ -21,18 +21,18 @@ _MONTH_SCHEMA = ("portfolio string, month int, a string, b string, dates bigint,
 
 
 def _month_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sums over one month for every ordered pair of members; a missing return adds nothing."""
+    """Sums over one month for every pair of members a <= b; a missing return adds nothing."""
     wide = pdf.pivot(index="date", columns="ticker", values="ret")
     x, names = wide.to_numpy(dtype=float), wide.columns.to_numpy()
     known = ~np.isnan(x)
-    filled, n = np.where(known, x, 0.0), len(names)
+    filled, (a, b) = np.where(known, x, 0.0), np.triu_indices(len(names))
     of_member = dict(zip(_OF_MEMBER, (known.sum(axis=0), filled.sum(axis=0), (filled**2).sum(axis=0),
                                       np.where(known, x, np.inf).min(axis=0), np.where(known, x, -np.inf).max(axis=0))))
     return pd.DataFrame({
-        "portfolio": pdf["portfolio"].iloc[0], "month": pdf["month"].iloc[0], "a": np.repeat(names, n), "b": np.tile(names, n),
-        "dates": len(x), "product": (filled.T @ filled).ravel(),
-        **{f"{name}_a": np.repeat(value, n) for name, value in of_member.items()},
-        **{f"{name}_b": np.tile(value, n) for name, value in of_member.items()}})
+        "portfolio": pdf["portfolio"].iloc[0], "month": pdf["month"].iloc[0], "a": names[a], "b": names[b],
+        "dates": len(x), "product": (filled.T @ filled)[a, b],
+        **{f"{name}_a": value[a] for name, value in of_member.items()},
+        **{f"{name}_b": value[b] for name, value in of_member.items()}})
 
 
 def monthly_weights(returns: DataFrame) -> DataFrame:
